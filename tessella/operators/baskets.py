@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessella.functions.text import is_blank, json_quoted, strip_whitespace
+from tessella.operators.joins import attach_global
 
 SKIPPED, REJECTED, BASKET = "skipped", "rejected", "basket"
 
@@ -196,14 +197,6 @@ def basket_quality_report(lines: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- sketches
 
-def attach_global(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a global aggregate (exactly one row) to every row of ``df``.
-
-    The one-row side is broadcast; its size is fixed at one row by construction.
-    """
-    return df.join(F.broadcast(one_row), how="inner")
-
-
 def distinct_pair_estimate(baskets: DataFrame, items: str = "items", rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct pairs, exact pair occurrences and exact basket count."""
     n_baskets = baskets.agg(

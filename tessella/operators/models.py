@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessella.functions.linalg import dot, sign
+from tessella.operators.joins import join_bounded
 from tessella.session import checkpoint_root
 
 # Largest model table broadcast to every task when scoring rows.
@@ -99,15 +100,11 @@ def fit_least_squares(
 def join_models(rows: DataFrame, models: DataFrame, by: Sequence[str], max_broadcast: int = MAX_BROADCAST_MODELS) -> DataFrame:
     """Attach each group's model to its rows.
 
-    The model table is written to the shared checkpoint folder first (it is
-    reused for several outputs and its lineage holds the fit), then counted;
-    it is broadcast only when it has at most ``max_broadcast`` rows.
+    The model table is materialised in the shared checkpoint folder (it is
+    reused and its lineage holds the fit), counted, and broadcast only when it
+    has at most ``max_broadcast`` rows; otherwise the join shuffles.
     """
-    checkpoint_root(models.sparkSession)
-    models = models.checkpoint(eager=True)
-    if models.count() <= max_broadcast:
-        return rows.join(F.broadcast(models), list(by))
-    return rows.join(models, list(by))
+    return join_bounded(rows, models, by, max_rows=max_broadcast)
 
 
 def score(rows: DataFrame, weights: str = "weights", features: str = "features", width: int = 3) -> DataFrame:
