@@ -52,7 +52,7 @@ def letter_count_stream(lines: DataFrame) -> DataFrame:
 def word_count_stream(lines: DataFrame) -> DataFrame:
     """Running ``[word, word_count]`` (lower-cased) over first arrivals of each ``line_id``."""
     first = lines.select("line_id", "value").dropDuplicates(["line_id"])
-    words = first.select(F.lower(F.explode(tokens("value"))).alias("word"))
+    words = first.select(F.explode(F.transform(tokens("value"), F.lower)).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
