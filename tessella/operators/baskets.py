@@ -23,6 +23,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -213,8 +215,7 @@ def distinct_pair_estimate(baskets: DataFrame, items: str = "items", rsd: float
 
 
 _SUMMARY_SCHEMA = T.StructType([
-    T.StructField("item_a", T.StringType()),
-    T.StructField("item_b", T.StringType()),
+    T.StructField("pair", T.StringType()),
     T.StructField("count", T.LongType()),
     T.StructField("is_total", T.BooleanType()),
 ])
@@ -223,34 +224,36 @@ _SUMMARY_SCHEMA = T.StructType([
 def _misra_gries(capacity: int):
     """Per-partition Misra-Gries summary with at most ``capacity`` counters.
 
-    Each Arrow batch is counted with a vectorised group-by, merged into the
-    running summary, and the summary is cut back to ``capacity`` counters by
+    Each Arrow batch of pair keys is counted in Arrow's C++ kernels, merged into
+    the running summary, and the summary is cut back to ``capacity`` counters by
     subtracting the (capacity+1)-th largest count (mergeable-summary rule). The
     under-count of any pair is at most (pairs seen) / (capacity + 1). Memory is
     bounded by ``capacity`` plus one batch. A last row carries the exact number
     of pairs the partition saw.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary: pd.Series | None = None
         seen = 0
         for batch in batches:
-            if batch.empty:
+            if batch.num_rows == 0:
                 continue
-            seen += len(batch)
-            counts = batch.groupby(["item_a", "item_b"], sort=False).size()
+            seen += batch.num_rows
+            counted = pc.value_counts(batch.column(0))
+            counts = pd.Series(
+                counted.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
+                index=counted.field("values").to_pandas(),
+            )
             summary = counts if summary is None else summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > capacity:
                 cut = summary.nlargest(capacity + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        if summary is None or not len(summary):
-            out = pd.DataFrame({"item_a": pd.Series([], dtype=object), "item_b": pd.Series([], dtype=object), "count": pd.Series([], dtype="int64")})
-        else:
-            out = summary.reset_index()
-            out.columns = ["item_a", "item_b", "count"]
-        out["is_total"] = False
-        total = pd.DataFrame({"item_a": [None], "item_b": [None], "count": [seen], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True).astype({"count": "int64"})
+        keys = [] if summary is None else list(summary.index)
+        values = [] if summary is None else [int(v) for v in summary.to_numpy()]
+        yield pa.RecordBatch.from_pydict(
+            {"pair": keys + [None], "count": values + [seen], "is_total": [False] * len(keys) + [True]},
+            schema=pa.schema([("pair", pa.string()), ("count", pa.int64()), ("is_total", pa.bool_())]),
+        )
 
     return run
 
@@ -270,13 +273,20 @@ def frequent_pairs(
     ``(support - error) * N``, since only estimates >= (support - error) * N are kept.
     """
     capacity = int(-(-1 // error))
-    pairs = item_pairs(baskets, items, keep=()).select("item_a", "item_b")
-    summaries = pairs.mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "item_a", "item_b").agg(F.sum("count").alias("count"))
+    # Items never contain a space (they come from splitting on spaces), so
+    # "item_a item_b" is an unambiguous single key for the pair.
+    pairs = item_pairs(baskets, items, keep=()).select(F.concat_ws(" ", "item_a", "item_b").alias("pair"))
+    summaries = pairs.mapInArrow(_misra_gries(capacity), _SUMMARY_SCHEMA)
+    merged = summaries.groupBy("is_total", "pair").agg(F.sum("count").alias("count"))
     total = merged.where("is_total").agg(F.sum("count").alias("n_occurrences"))
     heavy = merged.where(~F.col("is_total"))
     return (
         attach_global(heavy, total)
         .where(F.col("count") >= F.lit(support - error) * F.col("n_occurrences"))
-        .select("item_a", "item_b", F.col("count").alias("approx_count"), "n_occurrences")
+        .select(
+            F.substring_index("pair", " ", 1).alias("item_a"),
+            F.expr("substring(pair, length(substring_index(pair, ' ', 1)) + 2)").alias("item_b"),
+            F.col("count").alias("approx_count"),
+            "n_occurrences",
+        )
     )

@@ -129,3 +129,19 @@ def test_sketches_within_bounds(spark, mid_dir):
     est = jobs.distinct_pair_count_approx(spark, mid_dir).collect()[0]
     assert abs(est.distinct_pairs_estimate - len(exact)) <= 0.05 * len(exact)
     assert est.n_occurrences == total
+
+
+def test_heavy_hitters_with_pruned_summary(spark):
+    # Made-up baskets: one pair in every basket, and many pairs seen once, so a
+    # small summary has to prune.
+    rows = [(i, "f", i, f"T{i}\thot pot u{i} v{i} w{i}") for i in range(3000)]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA).repartition(3)
+    baskets = ops.distinct_baskets(lines)
+    exact = {(r.item_a, r.item_b): r.pair_count for r in ops.pair_counts(baskets).collect()}
+    total = sum(exact.values())
+    got = {(r.item_a, r.item_b): r for r in ops.frequent_pairs(baskets, support=0.05, error=0.01).collect()}
+    assert ("hot", "pot") in got
+    for pair, r in got.items():
+        assert exact[pair] >= 0.04 * total
+        assert exact[pair] - 0.01 * total <= r.approx_count <= exact[pair]
+        assert r.n_occurrences == total
