@@ -78,17 +78,14 @@ def rejected_transactions(lines: DataFrame, value: str = "value") -> DataFrame:
 def distinct_baskets(lines: DataFrame, keep: Sequence[str | tuple[str, Column]] = ()) -> DataFrame:
     """One accepted basket per ``line_id``: ``[line_id, *keep, items]``.
 
-    Lines are parsed and filtered before the shuffle on ``line_id``, which then
-    carries only the item arrays (and ``keep`` columns, equal across copies).
+    Skipped and rejected lines are filtered before the shuffle. Copies are
+    exact, so grouping on ``(line_id, value, *keep)`` keeps one per line with a
+    hash aggregate; the items are parsed after it.
     """
     extra = [(k, F.col(k)) if isinstance(k, str) else k for k in keep]
-    v = F.col("value")
-    parsed = (
-        classify_lines(lines)
-        .where(F.col("status") == BASKET)
-        .select("line_id", *[c.alias(n) for n, c in extra], parse_items(v).alias("items"))
-    )
-    return parsed.dropDuplicates(["line_id"])
+    accepted = classify_lines(lines).where(F.col("status") == BASKET)
+    one_per_line = accepted.select("line_id", *[c.alias(n) for n, c in extra], "value").distinct()
+    return one_per_line.select("line_id", *[n for n, _ in extra], parse_items(F.col("value")).alias("items"))
 
 
 def item_pairs(baskets: DataFrame, items: str = "items", keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -160,9 +157,8 @@ def basket_quality_report(lines: DataFrame) -> DataFrame:
         F.when(F.col("status") == BASKET, F.size(items)).alias("n_items"),
         F.when(F.col("status") == BASKET, F.size(F.filter(items, lambda x: x == F.lit("")))).alias("n_empty"),
     )
-    per_line = per_row.groupBy("line_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.any_value(c).alias(c) for c in ("file_name", "status", "transaction_id", "n_items", "n_empty")],
+    per_line = per_row.groupBy("line_id", "file_name", "status", "transaction_id", "n_items", "n_empty").agg(
+        F.count(F.lit(1)).alias("n_rows")
     )
     # Baskets whose id opens more than one basket of the same file.
     id_uses = (

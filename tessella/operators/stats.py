@@ -58,9 +58,24 @@ def coin_rates(tosses: DataFrame) -> DataFrame:
     return per_coin.select("experiment_id", "coin_id", "n_tosses", "n_heads", (F.col("n_heads") / F.col("n_tosses")).alias("rate"))
 
 
+def lowest_rates(rates: DataFrame) -> DataFrame:
+    """Per experiment: ``n_coins``, ``min_rate`` and ``n_at_min`` (coins sharing the lowest rate).
+
+    Coins are first counted per ``(experiment, rate)`` (rates take few distinct
+    values), then the smallest rate's count is picked: two partial aggregates
+    and no join back to the coins.
+    """
+    return (
+        rates.groupBy("experiment_id", "rate")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("experiment_id")
+        .agg(F.min("rate").alias("min_rate"), F.sum("n").alias("n_coins"), F.min_by("n", "rate").alias("n_at_min"))
+    )
+
+
 def rate_series(rates: DataFrame, seed: int = 42) -> DataFrame:
-    """Per experiment: ``n_coins``, first coin (smallest id), lowest rate and how many coins share it,
-    the hash-chosen coin (smallest MD5 hex of ``seed:coin_id``, ties by id), and the rate moments."""
+    """Per experiment: ``n_coins``, first coin (smallest id), lowest rate, the hash-chosen coin
+    (smallest MD5 hex of ``seed:coin_id``, ties by id), and the rate moments."""
     keyed = rates.withColumn("__key", order_key(seed, "coin_id"))
     per_exp = keyed.groupBy("experiment_id").agg(
         F.count(F.lit(1)).alias("n_coins"),
@@ -72,20 +87,12 @@ def rate_series(rates: DataFrame, seed: int = 42) -> DataFrame:
         F.avg("rate").alias("mean_rate"),
         F.stddev_pop("rate").alias("std_rate"),
     )
-    # How many coins share the lowest rate: count coins per (experiment, rate), keep the smallest rate.
-    at_min = (
-        rates.groupBy("experiment_id", "rate")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("experiment_id")
-        .agg(F.min_by("n", "rate").alias("n_at_min"))
-    )
-    return per_exp.join(at_min, "experiment_id").select(
+    return per_exp.select(
         "experiment_id",
         "n_coins",
         "first_coin_id",
         "first_rate",
         "min_rate",
-        "n_at_min",
         F.col("__pick.coin_id").alias("random_coin_id"),
         F.col("__pick.rate").alias("random_rate"),
         "mean_rate",

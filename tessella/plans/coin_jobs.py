@@ -60,7 +60,7 @@ FIRST_COIN_RATE_SQL = _RATES_CTE + "SELECT experiment_id, first_coin_id AS coin_
 
 
 def min_coin_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _series(spark, base_dir).select("experiment_id", "min_rate", "n_coins", "n_at_min")
+    return ops.lowest_rates(_rates(spark, base_dir)).select("experiment_id", "min_rate", "n_coins", "n_at_min")
 
 
 MIN_COIN_RATE_SQL = _RATES_CTE + """

@@ -81,12 +81,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
-
-def one_row_per_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Keep one row per key where rows sharing the key are exact copies.
-
-    Callers project to the columns they need first, so the shuffle carries only
-    those columns (hash-partitioned on the key; no single hot task, since keys are
-    fine-grained ids).
-    """
-    return df.dropDuplicates(list(keys))

@@ -59,7 +59,8 @@ class DailyMerge:
         if day in committed:
             return False
         ledger = self._read("applied", "line_id bigint").where(F.col("day").isin(committed) if committed else F.lit(False))
-        batch = lines.where(utc_day("ingested_at") == F.lit(day)).dropDuplicates(["line_id"])
+        # Copies are exact rows, so a plain distinct keeps one per line_id (hash aggregate).
+        batch = lines.where(utc_day("ingested_at") == F.lit(day)).distinct()
         new = batch.join(ledger.select("line_id"), "line_id", "left_anti")
         checkpoint_root(self.spark)
         new = new.checkpoint(eager=True)
