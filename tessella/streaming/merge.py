@@ -1,26 +1,29 @@
 """Idempotent daily merges into persistent count tables.
 
 Input lines are applied in batches, one per UTC calendar day of ``ingested_at``,
-in day order. The state folder holds:
-
-* ``applied/day=<d>``  the line ids applied by batch ``d`` (the ledger),
-* ``deltas/day=<d>``   the count changes batch ``d`` made, keyed like the table,
-* ``commits/day=<d>``  a marker written last: batch ``d`` is committed.
-
-A batch adds only lines whose id is not in the ledger of an earlier committed
-batch. Applying a committed batch again is a no-op; a batch interrupted before
-its marker is redone from scratch, overwriting its partial folders. The count
-table is read as the sum of all committed deltas per key (merge on read), so a
-batch writes only its own changes and never rewrites the whole table.
+in day order: a line counts once, in the first batch that holds any copy of it,
+unless an earlier committed batch already applied it. The state folder holds:
+
+* ``applied/attempt=<a>/day=<d>``  line ids applied by batch ``d`` (the ledger),
+* ``deltas/attempt=<a>/day=<d>``   count changes made by batch ``d``, keyed like the table,
+* ``commits/attempt=<a>/day=<d>``  the marker, written last: batch ``d`` is committed by attempt ``a``.
+
+Every run writes under a fresh attempt id, and readers only see the attempt a
+day was committed by, so a run stopped half-way leaves nothing visible and is
+simply redone; applying committed days again is a no-op. All pending days are
+applied in one pass (each line is credited to its first pending day with a
+single aggregate), and the count table is read as the sum of committed deltas
+per key (merge on read), so a batch writes only its own changes.
 """
 
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.keys import utc_day
@@ -29,78 +32,95 @@ from tessella.operators import baskets as bsk
 from tessella.operators import text as txt
 from tessella.session import checkpoint_root
 
+DAY = "day"
+
 
 class DailyMerge:
-    def __init__(self, spark: SparkSession, state: str, keys: Sequence[str], delta: Callable[[DataFrame], DataFrame]):
-        """``delta`` maps a batch's new, distinct lines to ``[*keys, n]`` count changes."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        state: str,
+        keys: Sequence[str],
+        delta: Callable[[DataFrame, Column], DataFrame],
+    ):
+        """``delta(lines, day)`` maps new, distinct lines to ``[day, *keys, n]`` count changes."""
         self.spark = spark
         self.state = state.rstrip("/")
         self.keys = list(keys)
         self.delta = delta
 
-    def _path(self, part: str, day: datetime.date | None = None) -> str:
-        return f"{self.state}/{part}" if day is None else f"{self.state}/{part}/day={day.isoformat()}"
-
     def _read(self, part: str, schema: str) -> DataFrame:
+        full = f"{schema}, attempt string, {DAY} date"
         try:
-            return self.spark.read.schema(f"{schema}, day date").parquet(self._path(part))
+            return self.spark.read.schema(full).parquet(f"{self.state}/{part}")
         except AnalysisException as err:
             # A state folder with no committed batch yet has nothing to read.
             if err.getCondition() == "PATH_NOT_FOUND":
-                return self.spark.createDataFrame([], f"{schema}, day date")
+                return self.spark.createDataFrame([], full)
             raise
 
+    def commits(self) -> DataFrame:
+        """``[attempt, day]`` of committed batches (one row per day)."""
+        return self._read("commits", "n_days int").select("attempt", DAY).distinct()
+
     def committed_days(self) -> list[datetime.date]:
-        return sorted(r.day for r in self._read("commits", "batch string").select("day").distinct().collect())
-
-    def apply(self, lines: DataFrame, day: datetime.date, committed: list[datetime.date] | None = None) -> bool:
-        """Apply batch ``day`` (the lines ingested that UTC day); returns False when already committed."""
-        committed = self.committed_days() if committed is None else committed
-        if day in committed:
-            return False
-        ledger = self._read("applied", "line_id bigint").where(F.col("day").isin(committed) if committed else F.lit(False))
-        # Copies are exact rows, so a plain distinct keeps one per line_id (hash aggregate).
-        batch = lines.where(utc_day("ingested_at") == F.lit(day)).distinct()
-        new = batch.join(ledger.select("line_id"), "line_id", "left_anti")
+        return sorted(r[DAY] for r in self.commits().select(DAY).distinct().collect())
+
+    def _committed(self, part: str, schema: str) -> DataFrame:
+        # The commit list has one row per calendar day, so broadcasting it is bounded.
+        return self._read(part, schema).join(F.broadcast(self.commits()), ["attempt", DAY], "left_semi")
+
+    def apply(self, lines: DataFrame, days: Sequence[datetime.date] | None = None) -> list[datetime.date]:
+        """Apply the given ingestion days (default: every day present) that are not committed yet.
+
+        Returns the days committed by this call.
+        """
+        tagged = lines.withColumn(DAY, utc_day("ingested_at"))
+        present = sorted(r[DAY] for r in tagged.select(DAY).distinct().collect() if r[DAY] is not None)
+        committed = set(self.committed_days())
+        pending = [d for d in present if d not in committed and (days is None or d in days)]
+        if not pending:
+            return []
+        applied = self._committed("applied", "line_id bigint").select("line_id")
+        fresh = tagged.where(F.col(DAY).isin(pending)).join(applied, "line_id", "left_anti")
+        # Copies share every column but their arrival time; one row per line, credited to its first day.
+        carried = [c for c in fresh.columns if c not in ("ingested_at", DAY)]
+        credited = fresh.groupBy(*carried).agg(F.min(DAY).alias(DAY))
         checkpoint_root(self.spark)
-        new = new.checkpoint(eager=True)
-        new.select("line_id").write.mode("overwrite").parquet(self._path("applied", day))
-        self.delta(new).write.mode("overwrite").parquet(self._path("deltas", day))
-        self.spark.createDataFrame([(day.isoformat(),)], "batch string").write.mode("overwrite").parquet(self._path("commits", day))
-        return True
-
-    def apply_all(self, lines: DataFrame) -> list[datetime.date]:
-        """Apply every ingestion day of ``lines`` in day order; returns the days applied now."""
-        days = sorted(r.d for r in lines.select(utc_day("ingested_at").alias("d")).distinct().collect() if r.d is not None)
-        committed = self.committed_days()
-        applied = []
-        for d in days:
-            if self.apply(lines, d, committed):
-                committed.append(d)
-                applied.append(d)
-        return applied
+        credited = credited.checkpoint(eager=True)
+        attempt = uuid.uuid4().hex
+        credited.select("line_id", DAY).write.mode("overwrite").partitionBy(DAY).parquet(
+            f"{self.state}/applied/attempt={attempt}"
+        )
+        self.delta(credited, F.col(DAY)).write.mode("overwrite").partitionBy(DAY).parquet(
+            f"{self.state}/deltas/attempt={attempt}"
+        )
+        marks = self.spark.createDataFrame([(len(pending), d) for d in pending], f"n_days int, {DAY} date")
+        marks.write.mode("overwrite").partitionBy(DAY).parquet(f"{self.state}/commits/attempt={attempt}")
+        return pending
 
     def table(self, delta_schema: str) -> DataFrame:
-        """Current totals per key with the first and last day that changed them."""
-        committed = self.committed_days()
-        deltas = self._read("deltas", delta_schema).where(F.col("day").isin(committed) if committed else F.lit(False))
+        """Current totals per key with the first and last batch day that changed them."""
+        deltas = self._committed("deltas", delta_schema)
         return deltas.where(F.col("n") != 0).groupBy(*self.keys).agg(
-            F.sum("n").alias("n"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+            F.sum("n").alias("n"), F.min(DAY).alias("first_day"), F.max(DAY).alias("last_day")
         )
 
 
-def letter_deltas(lines: DataFrame) -> DataFrame:
-    return txt.initial_letter_counts(lines, letters=COUNTED_LETTERS).select("letter", F.col("word_count").alias("n"))
+def letter_deltas(lines: DataFrame, day: Column) -> DataFrame:
+    counts = txt.initial_letter_counts(lines, by=[(DAY, day)], letters=COUNTED_LETTERS)
+    return counts.select(DAY, "letter", F.col("word_count").alias("n"))
 
 
-def pair_deltas(lines: DataFrame) -> DataFrame:
-    return bsk.pair_counts(bsk.distinct_baskets(lines)).select("item_a", "item_b", F.col("pair_count").alias("n"))
+def pair_deltas(lines: DataFrame, day: Column) -> DataFrame:
+    counts = bsk.pair_counts(bsk.distinct_baskets(lines, keep=[(DAY, day)]), by=[DAY])
+    return counts.select(DAY, "item_a", "item_b", F.col("pair_count").alias("n"))
 
 
 def merge_letter_counts(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame:
     """Apply all ingestion days of ``lines`` into the letter-count table under ``state``; return the table."""
     merge = DailyMerge(spark, state, ["letter"], letter_deltas)
-    merge.apply_all(lines)
+    merge.apply(lines)
     return merge.table("letter string, n bigint").select(
         "letter", F.col("n").alias("word_count"), F.col("last_day").alias("last_batch_day")
     )
@@ -109,8 +129,7 @@ def merge_letter_counts(spark: SparkSession, lines: DataFrame, state: str) -> Da
 def merge_pair_counts(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame:
     """Apply all ingestion days of ``lines`` into the pair-count table under ``state``; return the table."""
     merge = DailyMerge(spark, state, ["item_a", "item_b"], pair_deltas)
-    merge.apply_all(lines)
+    merge.apply(lines)
     return merge.table("item_a string, item_b string, n bigint").select(
         "item_a", "item_b", F.col("n").alias("pair_count"), "first_day"
     )
-
