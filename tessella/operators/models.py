@@ -141,6 +141,24 @@ def least_squares_errors(
     return error_rates(scored, by, label)
 
 
+def classification_error(rows: DataFrame, models: DataFrame, by: Sequence[str], width: int, label: str = "label") -> DataFrame:
+    """Per group, the share of rows whose predicted sign differs from ``label``: ``[*by, n, error]``."""
+    scored = score(join_models(rows, models.select(*by, "weights"), by), width=width)
+    return scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(is_error(label=label).cast("double")).alias("error"))
+
+
+def least_squares_report(rows: DataFrame, width: int, by: Sequence[str] = ("run_id",), label: str = "label") -> DataFrame:
+    """Fit per group on training rows; unweighted means over groups with both kinds of rows:
+    ``[n_runs, mean_train_error, mean_test_error]``."""
+    errors = least_squares_errors(rows, width, by, label)
+    usable = errors.where((F.col("n_train") > 0) & (F.col("n_test") > 0))
+    return usable.agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.avg("train_error").alias("mean_train_error"),
+        F.avg("test_error").alias("mean_test_error"),
+    )
+
+
 def mean_weights(models: DataFrame, by: Sequence[str] = (), weights: str = "weights") -> DataFrame:
     """Position-wise unweighted mean of weight vectors: ``[*by, position, mean_weight, n_runs]``."""
     exploded = models.select(*by, F.posexplode(weights).alias("position", "w"))
@@ -229,6 +247,31 @@ def fit_perceptron_by(
     return df.select(*cols).groupBy(*by).applyInPandas(fit, schema)
 
 
+def perceptron_report(
+    rows: DataFrame,
+    by: Sequence[str] = ("run_id",),
+    start: str | None = None,
+    seed: int = 42,
+    max_epochs: int = 1000,
+    width: int = 3,
+) -> DataFrame:
+    """Fit per group on training rows (from zeros, or from the ``start`` weights column), score the
+    held-out rows, and report ``[n_runs, mean_updates, mean_test_error, converged_runs]`` over
+    groups that have both kinds of rows."""
+    train = rows.where("is_train")
+    fits = fit_perceptron_by(train, by=by, start=start, seed=seed, max_epochs=max_epochs, width=width)
+    checkpoint_root(rows.sparkSession)
+    fits = fits.checkpoint(eager=True)
+    errors = classification_error(rows.where(~F.col("is_train")), fits, by, width)
+    per_run = fits.join(errors.select(*by, "error"), list(by))
+    return per_run.agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.avg("n_updates").alias("mean_updates"),
+        F.avg("error").alias("mean_test_error"),
+        F.count_if("converged").alias("converged_runs"),
+    )
+
+
 def fit_perceptron_sharded(
     df: DataFrame,
     shards: int,

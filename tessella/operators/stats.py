@@ -28,6 +28,36 @@ from tessella.functions.keys import order_key
 from tessella.operators.joins import join_bounded
 
 
+def success_rates(df: DataFrame, success: str, by: Sequence[str]) -> DataFrame:
+    """Share of true ``success`` values per group over observed (non-null) outcomes: ``[*by, n_trials, n_successes, rate]``."""
+    observed = df.where(F.col(success).isNotNull())
+    return observed.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_trials"), F.count_if(success).alias("n_successes")
+    ).withColumn("rate", F.col("n_successes") / F.col("n_trials"))
+
+
+def first_per_group(df: DataFrame, value: str, order: str, by: Sequence[str]) -> DataFrame:
+    """``value`` of the row with the smallest ``order`` in each group (``order`` should be unique)."""
+    return df.groupBy(*by).agg(F.min_by(value, order).alias(value))
+
+
+def min_per_group(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Smallest ``value`` per group."""
+    return df.groupBy(*by).agg(F.min(value).alias(value))
+
+
+def sample_per_group(df: DataFrame, value: str, id_col: str, by: Sequence[str], seed: int = 42) -> DataFrame:
+    """One row per group chosen uniformly but repeatably: the smallest MD5 hex of ``seed:id`` (ties by id).
+
+    The choice depends only on the ids, never on partitioning or row order.
+    """
+    keyed = df.withColumn("__key", order_key(seed, id_col))
+    pick = F.min_by(F.struct(F.col(id_col), F.col(value)), F.struct(F.col("__key"), F.col(id_col)))
+    return keyed.groupBy(*by).agg(pick.alias("__pick")).select(
+        *by, F.col(f"__pick.{id_col}").alias(id_col), F.col(f"__pick.{value}").alias(value)
+    )
+
+
 def distinct_tosses(tosses: DataFrame) -> DataFrame:
     """One row per ``(coin_id, toss_no)`` with ``n_rows`` (copies included), partitioned by ``coin_id``."""
     return (

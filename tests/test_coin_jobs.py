@@ -93,3 +93,14 @@ def test_quantiles_within_rank_bound(spark, mid_dir):
             lo = vals.index(got) + 1
             hi = n - vals[::-1].index(got)
             assert lo - (0.01 * n + 1) <= target <= hi + (0.01 * n + 1)
+
+
+def test_generic_group_statistics(spark):
+    trials = spark.createDataFrame([("g", True)] * 3 + [("g", False)] * 7 + [("g", None)], "grp string, ok boolean")
+    assert ops.success_rates(trials, "ok", ["grp"]).first().rate == 0.3
+    units = spark.createDataFrame([("g", 0, 0.5), ("g", 1, 0.2), ("g", 2, 0.7)], "grp string, unit long, rate double")
+    assert ops.first_per_group(units, "rate", "unit", ["grp"]).first().rate == 0.5
+    assert ops.min_per_group(units, "rate", ["grp"]).first().rate == 0.2
+    pick = ops.sample_per_group(units, "rate", "unit", ["grp"]).first()
+    assert pick.rate in (0.5, 0.2, 0.7)
+    assert ops.sample_per_group(units.repartition(3), "rate", "unit", ["grp"]).first().unit == pick.unit

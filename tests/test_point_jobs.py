@@ -138,3 +138,14 @@ def test_errors_and_scores_agree(spark, mid_dir):
         e = errors[r.run_id]
         pooled = ((e.train_error or 0) * e.n_train + (e.test_error or 0) * e.n_test) / (e.n_train + e.n_test)
         assert abs(pooled - r.e) < 1e-9
+
+
+def test_report_averages_groups_not_rows(spark):
+    # Two made-up groups: one with 1 error in 2 held-out rows, one with 0 errors in 8.
+    rows = [(1, 0, True, 1.0, 0.0, 1.0), (1, 1, True, 2.0, 0.0, 1.0), (1, 2, False, 1.0, 0.0, 1.0), (1, 3, False, -1.0, 0.0, -1.0)]
+    rows += [(2, 10 + i, True, 1.0 + i, 0.0, 1.0) for i in range(2)] + [(2, 20 + i, False, 1.0 + i, 0.0, 1.0) for i in range(8)]
+    df = spark.createDataFrame(rows, "run_id long, point_id long, is_train boolean, x1 double, x2 double, label double")
+    report = mod.least_squares_report(fea.with_features(df, "raw"), 3).first()
+    assert report.n_runs == 2 and abs(report.mean_test_error - 0.25) < 1e-12
+    perc = mod.perceptron_report(fea.with_features(df, "raw")).first()
+    assert perc.n_runs == 2 and perc.converged_runs == 2
