@@ -42,9 +42,16 @@ def token_initials(text: Column | str, letters: tuple[str, ...] | None = None) -
     return F.transform(F.regexp_extract_all(_col(text), F.lit(pattern), 0), lambda c: F.lower(c))
 
 
-def count_equal(values: Column, target: str) -> Column:
-    """Number of entries of the array ``values`` equal to ``target``."""
-    return F.size(F.filter(values, lambda c: c == F.lit(target)))
+def initials_string(text: Column | str, letters: tuple[str, ...]) -> Column:
+    """The lower-cased first letters of the tokens of ``text`` whose letter is in ``letters``, as one string."""
+    cls = "".join(sorted({c for l in letters for c in (l.lower(), l.upper())}))
+    found = F.regexp_extract_all(_col(text), F.lit(f"(?<![A-Za-z])[{cls}]"), 0)
+    return F.lower(F.array_join(found, ""))
+
+
+def count_char(text: Column, char: str) -> Column:
+    """Occurrences of the single character ``char`` in ``text`` (plain string functions, no lambdas)."""
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
 
 
 def is_blank(text: Column | str) -> Column:
