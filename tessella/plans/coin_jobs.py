@@ -142,7 +142,7 @@ def approx_rate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def coin_toss_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the toss log per experiment and write the validation table; return it read back."""
     out = fresh_folder(spark, "toss_validation")
-    ops.toss_validation(_tosses(spark, base_dir)).write.mode("overwrite").parquet(out)
+    ops.toss_validation(_tosses(spark, base_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -173,12 +173,12 @@ def run_coin_flip_experiment(tosses: DataFrame, out_path: str, seed: int = SEED)
     """
     checkpoint_series = ops.rate_series(ops.coin_rates(tosses), seed=seed).checkpoint(eager=True)
     values = ops.series_values(checkpoint_series)
-    ops.density_histogram(values, "value", ["series"], 11).write.mode("overwrite").parquet(f"{out_path}/histograms")
-    ops.normal_curve(values, "value", ["series"], 100).write.mode("overwrite").parquet(f"{out_path}/normal_curves")
+    ops.density_histogram(values, "value", ["series"], 11).write.parquet(f"{out_path}/histograms")
+    ops.normal_curve(values, "value", ["series"], 100).write.parquet(f"{out_path}/normal_curves")
     summary = ops.moments(values, "value", ["series"]).select(
         "series", F.col("n").alias("n_experiments"), F.col("mean").alias("mean_rate"), F.col("std").alias("std_rate")
     )
-    summary.write.mode("overwrite").parquet(f"{out_path}/summary")
+    summary.write.parquet(f"{out_path}/summary")
     return tosses.sparkSession.read.parquet(f"{out_path}/summary")
 
 

@@ -138,8 +138,8 @@ def split_points(points: DataFrame, runs: DataFrame, clean_path: str, quarantine
     """Write the clean point table (no copies) and the quarantine with reasons; return the quarantine."""
     checkpoint_root(points.sparkSession)
     checked = fea.validate_points(points, runs).checkpoint(eager=True)
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    checked.where(F.col("reason").isNotNull()).select("point_id", "run_id", "reason").write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
+    checked.where(F.col("reason").isNotNull()).select("point_id", "run_id", "reason").write.parquet(quarantine_path)
     schema = T.StructType([T.StructField("point_id", T.LongType()), T.StructField("run_id", T.LongType()), T.StructField("reason", T.StringType())])
     return points.sparkSession.read.schema(schema).parquet(quarantine_path)
 
@@ -184,7 +184,7 @@ MODEL_SCHEMA = T.StructType([
 def least_squares_fit_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit and write the model table keyed by ``run_id``; return it read back."""
     out = fresh_folder(spark, "least_squares_models")
-    fit_runs(_points(spark, base_dir)).write.mode("overwrite").parquet(out)
+    fit_runs(_points(spark, base_dir)).write.parquet(out)
     return spark.read.schema(MODEL_SCHEMA).parquet(out)
 
 

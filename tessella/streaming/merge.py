@@ -89,14 +89,14 @@ class DailyMerge:
         checkpoint_root(self.spark)
         credited = credited.checkpoint(eager=True)
         attempt = uuid.uuid4().hex
-        credited.select("line_id", DAY).write.mode("overwrite").partitionBy(DAY).parquet(
+        credited.select("line_id", DAY).write.partitionBy(DAY).parquet(
             f"{self.state}/applied/attempt={attempt}"
         )
-        self.delta(credited, F.col(DAY)).write.mode("overwrite").partitionBy(DAY).parquet(
+        self.delta(credited, F.col(DAY)).write.partitionBy(DAY).parquet(
             f"{self.state}/deltas/attempt={attempt}"
         )
         marks = self.spark.createDataFrame([(len(pending), d) for d in pending], f"n_days int, {DAY} date")
-        marks.write.mode("overwrite").partitionBy(DAY).parquet(f"{self.state}/commits/attempt={attempt}")
+        marks.write.partitionBy(DAY).parquet(f"{self.state}/commits/attempt={attempt}")
         return pending
 
     def table(self, delta_schema: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """A keyed result table that streaming batches upsert into, exactly once.
 
-Each micro-batch writes the rows it changed to ``<path>/batch_id=<n>``,
-replacing that folder if the batch is replayed after a failure, so a replay
-never adds twice. Readers take, for each key, the row of the highest batch id.
-
-The values written are absolute (the streaming state holds the running totals),
-which is what makes the replay idempotent.
+Each micro-batch writes the rows it changed to
+``<path>/batch_id=<n>/attempt=<random>``. The values are absolute (the
+streaming state holds the running totals), so a batch replayed after a failure
+writes the same rows again under a new attempt; readers take, for each key, a
+row of the highest batch id, so a replay never adds twice and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,13 +22,13 @@ class UpsertLog:
         self.keys = list(keys)
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        changed.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: the latest written row per key."""
         log = spark.read.parquet(self.path)
         latest = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
-        return log.withColumn("__rank", F.row_number().over(latest)).where("__rank = 1").drop("__rank", "batch_id")
+        return log.withColumn("__rank", F.row_number().over(latest)).where("__rank = 1").drop("__rank", "batch_id", "attempt")
 
     def foreach_batch(self):
         """A ``foreachBatch`` function writing each micro-batch's changed rows."""

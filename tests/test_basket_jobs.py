@@ -79,7 +79,8 @@ def test_pair_job_writes_file(spark, edge, tmp_path):
     out = str(tmp_path / "top")
     got = jobs.run_pair_job(edge, out, rejects_path=str(tmp_path / "rej")).collect()
     assert [(r.pair, r.pair_count) for r in got] == [("c d", 3)]
-    assert [r.value for r in spark.read.text(out).collect()] == ['"c d"\t3']
+    written = [p for v in (tmp_path / "top").iterdir() for p in v.iterdir() if p.name.startswith("part-")]
+    assert [line for p in written for line in p.read_text().splitlines()] == ['"c d"\t3']
     assert spark.read.parquet(str(tmp_path / "rej")).count() == 2
 
 
