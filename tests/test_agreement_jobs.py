@@ -10,6 +10,7 @@ from conftest import assert_same, duck
 from tessella.operators import agreement as ops
 from tessella.plans import agreement_jobs as jobs
 
+# Candidate labellings made up for the test: the four of the three-item truth-table exercise.
 CANDIDATES = {"a": (1, 1, 1), "b": (0, 0, 0), "c": (0, 0, 1), "d": (1, 1, 0)}
 
 

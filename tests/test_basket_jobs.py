@@ -19,7 +19,7 @@ LINE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-# Transaction lines with every parsing rule; line 1 is delivered twice.
+# Transaction lines made up for the test, one per parsing rule; line 1 is delivered twice.
 EDGE = [
     (1, "f", 1, "t1\ta b c"),
     (1, "f", 1, "t1\ta b c"),

@@ -11,6 +11,7 @@ from conftest import assert_same, duck
 from tessella.operators import stats as ops
 from tessella.plans import coin_jobs as jobs
 
+# Rates made up for the test, with hand-computed moments and histogram counts.
 VALUES = [0.0, 0.1, 0.1, 0.5, 1.0]
 
 
@@ -43,6 +44,7 @@ def test_normal_curve(spark):
 
 
 def test_rates_count_each_toss_once(spark):
+    # Made-up tosses: ten for coin 10 (one delivered twice) and one lost outcome for coin 11.
     rows = [(1, 10, t, t <= 3, None) for t in range(1, 11)] + [(1, 10, 1, True, None), (1, 11, 1, None, None)]
     df = spark.createDataFrame(rows, "experiment_id long, coin_id long, toss_no int, heads boolean, tossed_at timestamp")
     got = ops.coin_rates(df).collect()
@@ -96,6 +98,7 @@ def test_quantiles_within_rank_bound(spark, mid_dir):
 
 
 def test_generic_group_statistics(spark):
+    # Made-up trials and units.
     trials = spark.createDataFrame([("g", True)] * 3 + [("g", False)] * 7 + [("g", None)], "grp string, ok boolean")
     assert ops.success_rates(trials, "ok", ["grp"]).first().rate == 0.3
     units = spark.createDataFrame([("g", 0, 0.5), ("g", 1, 0.2), ("g", 2, 0.7)], "grp string, unit long, rate double")

@@ -23,6 +23,7 @@ POINT_SCHEMA = T.StructType([
 
 
 def test_feature_vectors(spark):
+    # Points in these unit tests are made up for the test.
     df = spark.createDataFrame([(1, 1, 2.0, 3.0, 1.0, True)], POINT_SCHEMA)
     assert fea.with_features(df, "raw").first().features == [1.0, 2.0, 3.0]
     assert fea.with_features(df, "quadratic").first().features == [1.0, 2.0, 3.0, 6.0, 4.0, 9.0]
@@ -60,6 +61,7 @@ def test_exact_noise_with_tiny_buckets(spark):
 
 
 def test_least_squares_full_and_rank_deficient(spark):
+    # Made-up runs: a full-rank square and a rank-deficient line of points.
     rows = [(1, -1.0, -1.0, -1.0), (1, -1.0, 1.0, -1.0), (1, 1.0, -1.0, -1.0), (1, 1.0, 1.0, 1.0),
             (2, -1.0, -2.0, -1.0), (2, 0.0, 0.0, -1.0), (2, 1.0, 2.0, 1.0), (2, 2.0, 4.0, 1.0)]
     df = spark.createDataFrame(rows, "run_id long, x1 double, x2 double, label double")
