@@ -1,4 +1,4 @@
-"""Agreement scores: the eight-target truth table, and whole-table agreement with reference SQL."""
+"""Agreement scores: the eight-target truth table, and whole-table agreement with its SQL statement."""
 
 from __future__ import annotations
 
@@ -49,5 +49,5 @@ def test_missing_and_null_labels_do_not_match(spark):
 
 
 @pytest.mark.parametrize("name", ["agreement_match_counts", "agreement_tally", "hypothesis_agreement_report", "best_candidates"])
-def test_job_matches_reference_sql(spark, mid_dir, name):
+def test_job_matches_its_sql(spark, mid_dir, name):
     assert_same(getattr(jobs, name)(spark, mid_dir), duck(mid_dir), getattr(jobs, f"{name.upper()}_SQL"))

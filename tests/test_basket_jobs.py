@@ -1,4 +1,4 @@
-"""Basket jobs: parsing edge cases built here, and whole-table agreement with reference SQL."""
+"""Basket jobs: parsing edge cases built here, and whole-table agreement with its SQL statement."""
 
 from __future__ import annotations
 
@@ -110,7 +110,7 @@ def test_pairs_match_brute_force(spark, edge):
         "transaction_line_quality_report",
     ],
 )
-def test_job_matches_reference_sql(spark, mid_dir, name):
+def test_job_matches_its_sql(spark, mid_dir, name):
     df = getattr(jobs, name)(spark, mid_dir)
     assert_same(df, duck(mid_dir), getattr(jobs, f"{name.upper()}_SQL"))
 

@@ -1,4 +1,4 @@
-"""Coin statistics: hand-checked values, partition independence and reference SQL."""
+"""Coin statistics: hand-checked values, partition independence and SQL statements."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ def test_random_pick_ignores_partitioning(spark, mid_dir):
         "coin_flip_experiment",
     ],
 )
-def test_job_matches_reference_sql(spark, mid_dir, name):
+def test_job_matches_its_sql(spark, mid_dir, name):
     assert_same(getattr(jobs, name)(spark, mid_dir), duck(mid_dir), getattr(jobs, f"{name.upper()}_SQL"))
 
 

@@ -107,7 +107,7 @@ def test_least_squares_matches_pinv(spark, mid_dir):
         "validate_labeled_points",
     ],
 )
-def test_job_matches_reference_sql(spark, mid_dir, name):
+def test_job_matches_its_sql(spark, mid_dir, name):
     df = getattr(jobs, name)(spark, mid_dir)
     assert_same(df, duck(mid_dir), getattr(jobs, f"{name.upper()}_SQL"))
 
