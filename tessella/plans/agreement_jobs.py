@@ -17,18 +17,22 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def agreement_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every candidate and every target labelling, the items on which they agree."""
     return ops.match_counts(*_inputs(spark, base_dir))
 
 
 def agreement_tally(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per candidate, how many targets it matches on exactly k items."""
     return ops.agreement_tally(ops.match_counts(*_inputs(spark, base_dir)))
 
 
 def hypothesis_agreement_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per candidate labelling, its total agreement with all targets."""
     return ops.candidate_scores(*_inputs(spark, base_dir))
 
 
 def best_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The candidate labellings with the highest total agreement, ties all returned."""
     return ops.best_candidates(ops.candidate_scores(*_inputs(spark, base_dir)))
 
 

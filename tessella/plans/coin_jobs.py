@@ -46,6 +46,7 @@ v AS (SELECT 'first' AS series, first_rate AS value FROM s UNION ALL
 
 
 def coin_heads_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coin, its share of heads over distinct observed tosses."""
     return _rates(spark, base_dir)
 
 
@@ -53,6 +54,7 @@ COIN_HEADS_RATES_SQL = _RATES_CTE + "SELECT experiment_id, coin_id, n_tosses, n_
 
 
 def first_coin_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment, the rate of its rated coin with the smallest id."""
     return _series(spark, base_dir).select("experiment_id", F.col("first_coin_id").alias("coin_id"), "first_rate")
 
 
@@ -60,6 +62,7 @@ FIRST_COIN_RATE_SQL = _RATES_CTE + "SELECT experiment_id, first_coin_id AS coin_
 
 
 def min_coin_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment, the lowest coin rate and how many coins share it."""
     return ops.lowest_rates(_rates(spark, base_dir)).select("experiment_id", "min_rate", "n_coins", "n_at_min")
 
 
@@ -70,6 +73,7 @@ FROM s JOIN r ON r.experiment_id = s.experiment_id AND r.rate = s.min_rate GROUP
 
 
 def random_coin_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment, the rate of a coin chosen by a seeded hash of its id."""
     return _series(spark, base_dir).select("experiment_id", F.col("random_coin_id").alias("coin_id"), "random_rate")
 
 
@@ -77,6 +81,7 @@ RANDOM_COIN_RATE_SQL = _RATES_CTE + "SELECT experiment_id, random_coin_id AS coi
 
 
 def coin_rate_series_per_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment, the first, lowest and hash-chosen coin rates."""
     return _series(spark, base_dir).select("experiment_id", "n_coins", "first_rate", "min_rate", "random_rate")
 
 
@@ -84,6 +89,7 @@ COIN_RATE_SERIES_PER_EXPERIMENT_SQL = _RATES_CTE + "SELECT experiment_id, n_coin
 
 
 def experiment_rate_moments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment, count, mean, population deviation, minimum and maximum of coin rates."""
     return _series(spark, base_dir).select("experiment_id", "n_coins", "mean_rate", "std_rate", "min_rate", "max_rate")
 
 
@@ -95,6 +101,7 @@ FROM r GROUP BY experiment_id
 
 
 def rate_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """11-bin density histograms of the first, lowest and hash-chosen rate series."""
     values = ops.series_values(_series(spark, base_dir))
     return ops.density_histogram(values, "value", ["series"], bins=11, count_name="n_values")
 
@@ -116,6 +123,7 @@ RATE_HISTOGRAMS_SQL = _RATES_CTE + _HIST_TAIL.format(key="series", val="value",
 
 
 def experiment_rate_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment, an 11-bin density histogram of its coin rates."""
     return ops.density_histogram(_rates(spark, base_dir), "rate", ["experiment_id"], bins=11, count_name="n_coins")
 
 
@@ -123,6 +131,7 @@ EXPERIMENT_RATE_HISTOGRAMS_SQL = _RATES_CTE + _HIST_TAIL.format(key="experiment_
 
 
 def rate_normal_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normal densities fitted to each rate series, on 100 grid points over its range."""
     values = ops.series_values(_series(spark, base_dir))
     return ops.normal_curve(values, "value", ["series"], points=100)
 
@@ -136,6 +145,7 @@ FROM x
 
 
 def approx_rate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment, median and 90th percentile of coin rates from a quantile sketch."""
     return ops.approx_quantiles(_rates(spark, base_dir), ["experiment_id"])
 
 
@@ -183,6 +193,7 @@ def run_coin_flip_experiment(tosses: DataFrame, out_path: str, seed: int = SEED)
 
 
 def coin_flip_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The coin experiment: first / lowest / hash-chosen rate series summarised, with histogram and normal-curve tables written."""
     checkpoint_root(spark)
     return run_coin_flip_experiment(_tosses(spark, base_dir), fresh_folder(spark, "coin_flip"))
 

@@ -54,6 +54,7 @@ t AS (SELECT run_id, experiment, anchor_p_y * anchor_q_x - anchor_p_x * anchor_q
 
 
 def points_with_bias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable points as feature vectors ``[1, x1, x2]``."""
     pts = fea.with_features(fea.usable_points(_points(spark, base_dir)), "raw")
     return pts.select("point_id", "run_id", "is_train", "label", "features")
 
@@ -62,6 +63,7 @@ POINTS_WITH_BIAS_SQL = _USABLE_CTE + "SELECT point_id, run_id, is_train, label,
 
 
 def quadratic_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable points as quadratic feature vectors ``[1, x1, x2, x1*x2, x1^2, x2^2]``."""
     pts = fea.with_features(fea.usable_points(_points(spark, base_dir)), "quadratic")
     return pts.select("point_id", "run_id", "is_train", "label", "features")
 
@@ -72,6 +74,7 @@ SELECT point_id, run_id, is_train, label, [1.0, x1, x2, x1 * x2, x1 * x1, x2 * x
 
 
 def target_line_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per linear run, the weights of the line through its two anchor points."""
     return fea.target_weights(_runs(spark, base_dir))
 
 
@@ -79,6 +82,7 @@ TARGET_LINE_WEIGHTS_SQL = _USABLE_CTE + "SELECT run_id, experiment, [w0, w1, w2]
 
 
 def target_line_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable points of linear runs labelled by the side of their run's target line."""
     labelled = fea.target_labels(_points(spark, base_dir), _runs(spark, base_dir))
     return labelled.select("point_id", "run_id", "is_train", "target_label")
 
@@ -90,6 +94,7 @@ FROM u JOIN t USING (run_id)
 
 
 def label_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per linear run: given labels checked against the side of its target line, with unusable rows and copies."""
     return fea.label_consistency(_points(spark, base_dir), _runs(spark, base_dir))
 
 
@@ -109,6 +114,7 @@ FROM s GROUP BY run_id, experiment
 
 
 def radial_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable points labelled by the circle ``x1^2 + x2^2 = 0.6`` (+1 outside, -1 inside, 0 on it)."""
     labelled = fea.radial_labels(fea.usable_points(_points(spark, base_dir)), 0.6)
     return labelled.select("point_id", "run_id", "is_train", "radial_label")
 
@@ -119,6 +125,7 @@ SELECT point_id, run_id, is_train, CAST(sign(x1 * x1 + x2 * x2 - 0.6::DOUBLE) AS
 
 
 def noisy_radial_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Circle labels with exactly one tenth flipped per run and split, chosen by a repeatable hash order."""
     labelled = fea.noisy_radial_labels(_points(spark, base_dir), threshold=0.6, seed=42, one_in=10)
     return labelled.select("point_id", "run_id", "is_train", "clean_label", "noisy_label", "flipped")
 
@@ -145,6 +152,7 @@ def split_points(points: DataFrame, runs: DataFrame, clean_path: str, quarantine
 
 
 def validate_labeled_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean point table and a quarantine of unusable points with the first failing reason; returns the quarantine."""
     out = fresh_folder(spark, "points")
     return split_points(_points(spark, base_dir), _runs(spark, base_dir), out + "/clean", out + "/quarantine")
 
@@ -195,6 +203,7 @@ def run_errors(points: DataFrame, kind: str = "raw", label: str = "label") -> Da
 
 
 def least_squares_errors_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: least-squares fit on clean training rows, with training and held-out error shares."""
     errors = run_errors(_points(spark, base_dir), "raw")
     runs = _runs(spark, base_dir).select("run_id", "experiment")
     return errors.join(runs, "run_id", "left").select(
@@ -219,6 +228,7 @@ def score_points_with_run_models(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def mean_model_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment: position-wise mean of the per-run least-squares weights."""
     models = fit_runs(_points(spark, base_dir))
     runs = _runs(spark, base_dir).select("run_id", "experiment")
     return mod.mean_weights(models.join(runs, "run_id"), by=["experiment"])
@@ -234,6 +244,7 @@ def _report(errors: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def least_squares_experiment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per linear experiment: mean per-run training and held-out error of least squares."""
     runs = _runs(spark, base_dir)
     points = points_of(_points(spark, base_dir), runs, LINE_REPORT_EXPERIMENTS)
     errors = run_errors(points, "raw").join(runs.select("run_id", "experiment"), "run_id")
@@ -241,6 +252,7 @@ def least_squares_experiment_report(spark: SparkSession, base_dir: str) -> DataF
 
 
 def least_squares_report_by_feature_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment and feature set (raw, quadratic): mean per-run training and held-out error."""
     runs = _runs(spark, base_dir).select("run_id", "experiment")
     points = _points(spark, base_dir).join(runs.select("run_id"), "run_id", "left_semi")
     parts = []
@@ -261,14 +273,17 @@ def _radial_report(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
 
 
 def radial_raw_least_squares_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Circle-labelled runs: mean per-run error of least squares on raw features (a line cannot fit a circle)."""
     return _radial_report(spark, base_dir, "raw")
 
 
 def radial_quadratic_least_squares_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Circle-labelled runs: mean per-run error of least squares on quadratic features."""
     return _radial_report(spark, base_dir, "quadratic")
 
 
 def radial_quadratic_mean_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Circle-labelled runs: position-wise mean of the quadratic least-squares weights, with feature names."""
     points = points_of(_points(spark, base_dir), _runs(spark, base_dir), [RADIAL_EXPERIMENT])
     means = mod.mean_weights(fit_runs(points, "quadratic"))
     names = F.element_at(F.array(*[F.lit(n) for n in QUADRATIC_FEATURE_NAMES]), F.col("position") + 1)
