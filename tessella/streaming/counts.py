@@ -26,14 +26,16 @@ from tessella.sources.tables import SCHEMAS
 from tessella.streaming.upsert import UpsertLog
 
 
-def read_landing(spark: SparkSession, table: str, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files landing under ``landing`` (one folder per delivery), oldest first."""
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing)
-    )
+def read_landing(spark: SparkSession, table: str, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files landing under ``landing`` (one folder per delivery), oldest first.
+
+    ``files_per_batch`` bounds how many new files one micro-batch takes (by
+    default, all files that have landed since the last batch).
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _start(counts: DataFrame, table: UpsertLog, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
@@ -79,21 +81,31 @@ def coin_rate_stream(tosses: DataFrame) -> DataFrame:
     )
 
 
-def start_letter_counts(spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True) -> StreamingQuery:
-    counts = letter_count_stream(read_landing(spark, "text_lines", landing))
+def start_letter_counts(
+    spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
+) -> StreamingQuery:
+    counts = letter_count_stream(read_landing(spark, "text_lines", landing, files_per_batch))
     return _start(counts, UpsertLog(result, ["letter"]), checkpoint, "letter_counts", available_now)
 
 
-def start_word_counts(spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True) -> StreamingQuery:
-    counts = word_count_stream(read_landing(spark, "text_lines", landing))
+def start_word_counts(
+    spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
+) -> StreamingQuery:
+    counts = word_count_stream(read_landing(spark, "text_lines", landing, files_per_batch))
     return _start(counts, UpsertLog(result, ["word"]), checkpoint, "word_counts", available_now)
 
 
 def start_pair_counts(
-    spark: SparkSession, landing: str, checkpoint: str, result: str, quarantine: str, available_now: bool = True
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    result: str,
+    quarantine: str,
+    available_now: bool = True,
+    files_per_batch: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the pair-count query and the quarantine query (rejected lines, append-only file sink)."""
-    source = read_landing(spark, "basket_lines", landing)
+    source = read_landing(spark, "basket_lines", landing, files_per_batch)
     counts = _start(pair_count_stream(source), UpsertLog(result, ["item_a", "item_b"]), f"{checkpoint}/pairs", "pair_counts", available_now)
     writer = (
         rejected_line_stream(source).writeStream.outputMode("append").format("parquet")
@@ -103,8 +115,10 @@ def start_pair_counts(
     return counts, writer.start()
 
 
-def start_coin_rates(spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True) -> StreamingQuery:
-    counts = coin_rate_stream(read_landing(spark, "coin_tosses", landing))
+def start_coin_rates(
+    spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
+) -> StreamingQuery:
+    counts = coin_rate_stream(read_landing(spark, "coin_tosses", landing, files_per_batch))
     return _start(counts, UpsertLog(result, ["coin_id"]), checkpoint, "coin_rates", available_now)
 
 
