@@ -6,17 +6,31 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tessella") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "tessella",
+    rocksdb_state: bool = False,
+) -> SparkSession:
     """Create (or return) a session with the settings the jobs are written for.
 
     On a cluster, pass the cluster master and a shuffle partition count sized so
     each partition holds roughly 128-256 MB after the map-side combine.
+    ``rocksdb_state`` keeps streaming state (the ids already counted) in RocksDB
+    on local disk instead of executor memory, for streams with many ids.
     """
+    builder = SparkSession.builder
+    if rocksdb_state:
+        builder = builder.config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -39,11 +53,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     tests); a cluster without the setting is an error, because a machine-local
     folder would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except (PySparkNotImplementedError, PySparkAttributeError):
+        # A remote (Spark Connect) session has no local context; the server's setting applies.
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir on the Spark Connect server") from None
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
