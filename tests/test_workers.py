@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ast
 import os
 import subprocess
 import sys
@@ -29,4 +30,5 @@ def test_udfs_run_from_another_directory():
         [sys.executable, "-c", SCRIPT, root], cwd=elsewhere, env=env, capture_output=True, text=True, timeout=300
     )
     assert out.returncode == 0, out.stderr[-2000:]
-    assert "[-0.5, 0.5, 0.5]" in out.stdout.replace("-0.49999999999999994", "-0.5").replace("0.49999999999999994", "0.5") or out.stdout.strip().startswith("[")
+    weights = ast.literal_eval(out.stdout.strip().splitlines()[-1])
+    assert all(abs(a - b) < 1e-9 for a, b in zip(weights, [-0.5, 0.5, 0.5]))
