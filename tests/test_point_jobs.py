@@ -73,7 +73,6 @@ def test_least_squares_full_and_rank_deficient(spark):
 
 
 def test_least_squares_matches_pinv(spark, mid_dir):
-    import duckdb
     con = duck(mid_dir)
     rows = con.execute("""
         SELECT run_id, x1, x2, label FROM (
