@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessella.functions.keys import utc_day
 from tessella.functions.text import COUNTED_LETTERS, token_initials, tokens
 from tessella.operators import baskets as bsk
 from tessella.sources.tables import SCHEMAS
@@ -51,6 +52,21 @@ def letter_count_stream(lines: DataFrame) -> DataFrame:
     return letters.groupBy("letter").agg(F.count(F.lit(1)).alias("word_count"))
 
 
+def daily_letter_count_stream(lines: DataFrame) -> DataFrame:
+    """Running ``[day, letter, word_count]`` by the UTC day each line was written (late lines still
+    count in their own day), over first arrivals of each ``line_id``."""
+    first = lines.select("line_id", "value", "written_at").dropDuplicates(["line_id"])
+    letters = first.select(utc_day("written_at").alias("day"), F.explode(token_initials("value", COUNTED_LETTERS)).alias("letter"))
+    return letters.groupBy("day", "letter").agg(F.count(F.lit(1)).alias("word_count"))
+
+
+def daily_pair_count_stream(lines: DataFrame) -> DataFrame:
+    """Running ``[day, item_a, item_b, pair_count]`` by the UTC day each line was written."""
+    first = lines.select("line_id", "value", "written_at").dropDuplicates(["line_id"])
+    baskets = bsk.parse_transactions(first.withColumn("day", utc_day("written_at")), keep=("line_id", "day"))
+    return bsk.pair_counts(baskets, by=["day"])
+
+
 def word_count_stream(lines: DataFrame) -> DataFrame:
     """Running ``[word, word_count]`` (lower-cased) over first arrivals of each ``line_id``."""
     first = lines.select("line_id", "value").dropDuplicates(["line_id"])
@@ -88,6 +104,20 @@ def start_letter_counts(
     return _start(counts, UpsertLog(result, ["letter"]), checkpoint, "letter_counts", available_now)
 
 
+def start_daily_letter_counts(
+    spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
+) -> StreamingQuery:
+    counts = daily_letter_count_stream(read_landing(spark, "text_lines", landing, files_per_batch))
+    return _start(counts, UpsertLog(result, ["day", "letter"]), checkpoint, "daily_letter_counts", available_now)
+
+
+def start_daily_pair_counts(
+    spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
+) -> StreamingQuery:
+    counts = daily_pair_count_stream(read_landing(spark, "basket_lines", landing, files_per_batch))
+    return _start(counts, UpsertLog(result, ["day", "item_a", "item_b"]), checkpoint, "daily_pair_counts", available_now)
+
+
 def start_word_counts(
     spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
@@ -137,3 +167,13 @@ def read_pair_counts(spark: SparkSession, result: str) -> DataFrame:
 def read_coin_rates(spark: SparkSession, result: str) -> DataFrame:
     table = UpsertLog(result, ["coin_id"]).read(spark)
     return table.select("experiment_id", "coin_id", "n_tosses", "n_heads", (F.col("n_heads") / F.col("n_tosses")).alias("rate"))
+
+
+def read_daily_letter_counts(spark: SparkSession, result: str) -> DataFrame:
+    return UpsertLog(result, ["day", "letter"]).read(spark).select("day", "letter", "word_count")
+
+
+def read_daily_top_pair(spark: SparkSession, result: str) -> DataFrame:
+    """The most frequent pair of each day from the streamed daily pair counts (ties to the greatest pair)."""
+    counts = UpsertLog(result, ["day", "item_a", "item_b"]).read(spark)
+    return bsk.top_pair_per_group(counts, ["day"]).select("day", "item_a", "item_b", "pair_count")

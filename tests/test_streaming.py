@@ -56,3 +56,27 @@ def test_coin_stream(spark, tmp_path):
     assert got == [(7, 4, 2, 0.5)]
 
 
+
+
+def test_daily_streams_equal_batch_jobs(spark, small_dir, tmp_path):
+    from tessella.plans import basket_jobs, text_jobs
+    from tessella.sources.tables import read_table
+
+    def land(table, folder):
+        source = read_table(spark, small_dir, table)
+        days = sorted(r.d for r in source.selectExpr("to_date(ingested_at) d").distinct().collect())
+        half = days[len(days) // 2]
+        source.where(f"to_date(ingested_at) < date'{half}'").write.parquet(f"{folder}/b0000")
+        source.where(f"to_date(ingested_at) >= date'{half}'").write.parquet(f"{folder}/b0001")
+
+    land("text_lines", str(tmp_path / "text"))
+    counts.start_daily_letter_counts(spark, str(tmp_path / "text"), str(tmp_path / "c1"), str(tmp_path / "r1"), files_per_batch=1).awaitTermination()
+    got = sorted(tuple(r) for r in counts.read_daily_letter_counts(spark, str(tmp_path / "r1")).collect())
+    want = sorted(tuple(r) for r in text_jobs.daily_initial_letter_counts(spark, small_dir).collect())
+    assert got == want
+
+    land("basket_lines", str(tmp_path / "baskets"))
+    counts.start_daily_pair_counts(spark, str(tmp_path / "baskets"), str(tmp_path / "c2"), str(tmp_path / "r2"), files_per_batch=1).awaitTermination()
+    got = sorted(tuple(r) for r in counts.read_daily_top_pair(spark, str(tmp_path / "r2")).collect())
+    want = sorted(tuple(r) for r in basket_jobs.daily_top_pair(spark, small_dir).collect())
+    assert got == want
