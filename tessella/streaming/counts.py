@@ -39,8 +39,8 @@ def read_landing(spark: SparkSession, table: str, landing: str, files_per_batch:
     return reader.parquet(landing)
 
 
-def _start(counts: DataFrame, table: UpsertLog, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.foreach_batch()).queryName(name)
+def _start(counts: DataFrame, table: UpsertLog, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.foreach_batch())
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -101,28 +101,28 @@ def start_letter_counts(
     spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     counts = letter_count_stream(read_landing(spark, "text_lines", landing, files_per_batch))
-    return _start(counts, UpsertLog(result, ["letter"]), checkpoint, "letter_counts", available_now)
+    return _start(counts, UpsertLog(result, ["letter"]), checkpoint, available_now)
 
 
 def start_daily_letter_counts(
     spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     counts = daily_letter_count_stream(read_landing(spark, "text_lines", landing, files_per_batch))
-    return _start(counts, UpsertLog(result, ["day", "letter"]), checkpoint, "daily_letter_counts", available_now)
+    return _start(counts, UpsertLog(result, ["day", "letter"]), checkpoint, available_now)
 
 
 def start_daily_pair_counts(
     spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     counts = daily_pair_count_stream(read_landing(spark, "basket_lines", landing, files_per_batch))
-    return _start(counts, UpsertLog(result, ["day", "item_a", "item_b"]), checkpoint, "daily_pair_counts", available_now)
+    return _start(counts, UpsertLog(result, ["day", "item_a", "item_b"]), checkpoint, available_now)
 
 
 def start_word_counts(
     spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     counts = word_count_stream(read_landing(spark, "text_lines", landing, files_per_batch))
-    return _start(counts, UpsertLog(result, ["word"]), checkpoint, "word_counts", available_now)
+    return _start(counts, UpsertLog(result, ["word"]), checkpoint, available_now)
 
 
 def start_pair_counts(
@@ -136,10 +136,10 @@ def start_pair_counts(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the pair-count query and the quarantine query (rejected lines, append-only file sink)."""
     source = read_landing(spark, "basket_lines", landing, files_per_batch)
-    counts = _start(pair_count_stream(source), UpsertLog(result, ["item_a", "item_b"]), f"{checkpoint}/pairs", "pair_counts", available_now)
+    counts = _start(pair_count_stream(source), UpsertLog(result, ["item_a", "item_b"]), f"{checkpoint}/pairs", available_now)
     writer = (
         rejected_line_stream(source).writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/rejects").option("path", quarantine).queryName("rejected_lines")
+        .option("checkpointLocation", f"{checkpoint}/rejects").option("path", quarantine)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return counts, writer.start()
@@ -149,7 +149,7 @@ def start_coin_rates(
     spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     counts = coin_rate_stream(read_landing(spark, "coin_tosses", landing, files_per_batch))
-    return _start(counts, UpsertLog(result, ["coin_id"]), checkpoint, "coin_rates", available_now)
+    return _start(counts, UpsertLog(result, ["coin_id"]), checkpoint, available_now)
 
 
 def read_letter_counts(spark: SparkSession, result: str) -> DataFrame:
