@@ -35,7 +35,7 @@ def data_dir(scale: str) -> str:
 def spark():
     work = tempfile.mkdtemp(prefix="tessella-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("tessella-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
