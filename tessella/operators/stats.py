@@ -209,6 +209,26 @@ def normal_curve(values: DataFrame, value: str, by: Sequence[str], points: int =
     )
 
 
+def fair_tail_probabilities(n_tosses: int) -> list[float]:
+    """``P(heads >= k)`` for k = 0..n_tosses when a fair coin is tossed ``n_tosses`` times (binomial tails)."""
+    total = 2 ** n_tosses
+    return [sum(math.comb(n_tosses, j) for j in range(k, n_tosses + 1)) / total for k in range(n_tosses + 1)]
+
+
+def expected_min_rate(n_coins: Column, n_tosses: int = 10) -> Column:
+    """Expected lowest heads rate among ``n_coins`` fair coins of ``n_tosses`` tosses each.
+
+    With X the lowest heads count, ``E[X] = sum_k P(X >= k) = sum_k P(heads >= k) ** n_coins``
+    for k = 1..n_tosses, and the rate is ``E[X] / n_tosses``. Evaluated as column arithmetic
+    over the binomial tail probabilities, so it costs nothing per coin.
+    """
+    tails = fair_tail_probabilities(n_tosses)
+    total = F.lit(0.0)
+    for k in range(1, n_tosses + 1):
+        total = total + F.pow(F.lit(tails[k]), n_coins.cast("double"))
+    return total / F.lit(float(n_tosses))
+
+
 def approx_quantiles(rates: DataFrame, by: Sequence[str], value: str = "rate", accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile per group from a mergeable quantile sketch (rank error <= n / accuracy)."""
     q = F.percentile_approx(value, [0.5, 0.9], accuracy)

@@ -144,6 +144,18 @@ FROM x
 """
 
 
+def coin_min_rate_expectation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment, the observed lowest coin rate next to the lowest rate expected if every coin
+    were fair and tossed ten times; a large gap flags biased coins or missing tosses."""
+    lowest = ops.lowest_rates(_rates(spark, base_dir))
+    return lowest.select(
+        "experiment_id",
+        "n_coins",
+        "min_rate",
+        ops.expected_min_rate(F.col("n_coins"), 10).alias("expected_min_rate"),
+    )
+
+
 def approx_rate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per experiment, median and 90th percentile of coin rates from a quantile sketch."""
     return ops.approx_quantiles(_rates(spark, base_dir), ["experiment_id"])

@@ -107,3 +107,20 @@ def test_generic_group_statistics(spark):
     pick = ops.sample_per_group(units, "rate", "unit", ["grp"]).first()
     assert pick.rate in (0.5, 0.2, 0.7)
     assert ops.sample_per_group(units.repartition(3), "rate", "unit", ["grp"]).first().unit == pick.unit
+
+
+def test_expected_min_rate_matches_direct_sum(spark, mid_dir):
+    from math import comb
+
+    def direct(n, tosses=10):
+        # exact E[min heads] by summing over the distribution of the minimum
+        cdf = [sum(comb(tosses, j) for j in range(0, k + 1)) / 2 ** tosses for k in range(tosses + 1)]
+        p_min_ge = [1.0] + [(1 - cdf[k - 1]) ** n for k in range(1, tosses + 1)]
+        return sum(k * (p_min_ge[k] - (p_min_ge[k + 1] if k < tosses else 0.0)) for k in range(tosses + 1)) / tosses
+
+    df = spark.createDataFrame([(1,), (2,), (1000,)], "n long")
+    got = [r.e for r in df.select(ops.expected_min_rate(F.col("n")).alias("e")).orderBy("n").collect()]
+    assert all(abs(g - direct(n)) < 1e-12 for g, n in zip(got, (1, 2, 1000)))
+    assert abs(got[0] - 0.5) < 1e-12 and abs(got[2] - 0.0376) < 5e-4
+    rows = jobs.coin_min_rate_expectation(spark, mid_dir).collect()
+    assert rows and all(0 <= r.expected_min_rate <= 0.5 and r.min_rate <= 1 for r in rows)
