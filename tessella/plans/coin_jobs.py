@@ -156,6 +156,16 @@ def coin_min_rate_expectation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+COIN_MIN_RATE_EXPECTATION_SQL = _RATES_CTE + """,
+tails AS (SELECT k, (SELECT sum(factorial(10::INTEGER) / (factorial(j::INTEGER) * factorial((10 - j)::INTEGER))) FROM range(k, 11) AS t(j)) / 1024.0 AS p
+          FROM range(1, 11) AS g(k)),
+lowest AS (SELECT experiment_id, CAST(count(*) AS BIGINT) AS n_coins, min(rate) AS min_rate FROM r GROUP BY experiment_id)
+SELECT experiment_id, n_coins, min_rate,
+       (SELECT sum(pow(p, CAST(n_coins AS DOUBLE))) FROM tails) / 10.0 AS expected_min_rate
+FROM lowest
+"""
+
+
 def approx_rate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per experiment, median and 90th percentile of coin rates from a quantile sketch."""
     return ops.approx_quantiles(_rates(spark, base_dir), ["experiment_id"])

@@ -75,6 +75,7 @@ def test_random_pick_ignores_partitioning(spark, mid_dir):
         "rate_normal_curves",
         "coin_toss_validation",
         "coin_flip_experiment",
+        "coin_min_rate_expectation",
     ],
 )
 def test_job_matches_its_sql(spark, mid_dir, name):
