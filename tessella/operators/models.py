@@ -52,11 +52,15 @@ def _gram_terms(features: str, label: str, width: int) -> list[Column]:
 
 
 def _solver(width: int, rcond: float):
-    out_type = T.StructType([T.StructField("weights", T.ArrayType(T.DoubleType())), T.StructField("rank", T.IntegerType())])
+    out_type = T.StructType([
+        T.StructField("weights", T.ArrayType(T.DoubleType())),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("condition", T.DoubleType()),
+    ])
 
     @F.pandas_udf(out_type)
     def solve(gram: pd.Series, rhs: pd.Series) -> pd.DataFrame:
-        weights, ranks = [], []
+        weights, ranks, conditions = [], [], []
         for g, b in zip(gram, rhs):
             m = np.zeros((width, width))
             k = 0
@@ -70,7 +74,9 @@ def _solver(width: int, rcond: float):
             inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T
             weights.append((inv @ np.asarray(b, dtype=float)).tolist())
             ranks.append(int(keep.sum()))
-        return pd.DataFrame({"weights": weights, "rank": ranks})
+            # cond(X) = sqrt(largest / smallest eigenvalue of XᵀX); undefined when X is rank-deficient
+            conditions.append(float(np.sqrt(top / vals.min())) if keep.all() and keep.size else None)
+        return pd.DataFrame({"weights": weights, "rank": ranks, "condition": conditions})
 
     return solve
 
@@ -82,8 +88,10 @@ def fit_least_squares(
     by: Sequence[str] = ("run_id",),
     width: int = 3,
     rcond: float = 1e-12,
+    with_condition: bool = False,
 ) -> DataFrame:
-    """Minimum-norm least-squares weights per group: ``[*by, weights, n_train, rank]``.
+    """Minimum-norm least-squares weights per group: ``[*by, weights, n_train, rank]``
+    (and ``condition``, the design matrix's condition number, with ``with_condition``).
 
     ``weights = pinv(XᵀX) Xᵀy``, which equals ``pinv(X) y`` and is unique even
     for rank-deficient X. Eigenvalues of XᵀX below ``rcond`` times the largest
@@ -94,7 +102,7 @@ def fit_least_squares(
     gram_cols = [f"g_{i}_{j}" for i in range(width) for j in range(i, width)]
     rhs_cols = [f"b_{i}" for i in range(width)]
     solved = sums.select(*by, "n_train", _solver(width, rcond)(F.array(*gram_cols), F.array(*rhs_cols)).alias("fit"))
-    return solved.select(*by, "fit.weights", "n_train", "fit.rank")
+    return solved.select(*by, "fit.weights", "n_train", "fit.rank", *(["fit.condition"] if with_condition else []))
 
 
 def join_models(rows: DataFrame, models: DataFrame, by: Sequence[str], max_broadcast: int = MAX_BROADCAST_MODELS) -> DataFrame:

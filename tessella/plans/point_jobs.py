@@ -196,6 +196,17 @@ def least_squares_fit_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(MODEL_SCHEMA).parquet(out)
 
 
+def least_squares_condition_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, the rank and condition number of its clean training design matrix ``[1, x1, x2]``
+    (null when rank-deficient), to flag runs whose minimum-norm fit is unstable."""
+    train = _clean_with(_points(spark, base_dir), "raw").where("is_train")
+    fits = mod.fit_least_squares(train, by=["run_id"], width=3, with_condition=True)
+    runs = _runs(spark, base_dir).select("run_id", "experiment")
+    return fits.join(runs, "run_id", "left").select(
+        "run_id", "experiment", "n_train", "rank", F.col("condition").alias("condition_number")
+    )
+
+
 def run_errors(points: DataFrame, kind: str = "raw", label: str = "label") -> DataFrame:
     """Per run with a clean training row: ``[run_id, n_train, n_test, train_error, test_error]``."""
     rows = _clean_with(points, kind)

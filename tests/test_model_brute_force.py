@@ -114,3 +114,17 @@ def test_perceptron_fits_equal_serial_restatement(spark, mid_dir, runs):
         rows = [(pid, [1.0, x1, x2], int(y)) for pid, x1, x2, y, tr in v["rows"] if tr]
         w, n, e, c = _perceptron(rows, [0.0, 0.0, 0.0])
         assert got[run].weights == w and got[run].n_updates == n and got[run].n_epochs == e and got[run].converged == c
+
+
+def test_condition_numbers(spark, mid_dir, runs):
+    got = {r.run_id: r for r in point_jobs.least_squares_condition_report(spark, mid_dir).collect()}
+    for run, v in runs.items():
+        train = [r for r in v["rows"] if r[4]]
+        if not train:
+            continue
+        a = np.array([[1.0, r[1], r[2]] for r in train])
+        assert got[run].rank == np.linalg.matrix_rank(a)
+        if got[run].rank == 3:
+            assert abs(got[run].condition_number - np.linalg.cond(a)) <= 1e-6 * np.linalg.cond(a)
+        else:
+            assert got[run].condition_number is None
