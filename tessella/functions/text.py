@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 # A word token is a maximal run of ASCII letters; every other character splits.
 TOKEN_PATTERN = "[a-zA-Z]+"
 
-# The initial letters the letter-count job keeps, as in its original letter set "afjghcmus",
-# listed here in alphabetical order.
-COUNTED_LETTERS = ("a", "c", "f", "g", "h", "j", "m", "s", "u")
+# The nine initial letters the letter-count job counts.
+COUNTED_LETTERS = tuple("afjghcmus")
 
 # The characters Python's str.strip() treats as white space: tab, LF, VT, FF, CR,
 # U+001C-U+001F, space, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029,
