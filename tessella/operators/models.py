@@ -231,7 +231,8 @@ def fit_perceptron_by(
 ) -> DataFrame:
     """One exact perceptron per group: ``[*by, weights, n_updates, n_epochs, converged]``.
 
-    Rows labelled other than ±1 must be filtered out first. ``start`` names an
+    Rows labelled other than ±1 are left out (a 0 label adds nothing to the
+    weights yet always counts as a mistake, so it could never converge). ``start`` names an
     array column holding each group's starting weights (equal on all its rows);
     without it the fit starts from zeros. Each group's rows are sent to one
     Python worker as an Arrow batch, so a group must fit in a task; use
@@ -252,7 +253,8 @@ def fit_perceptron_by(
         out.update({"weights": [w], "n_updates": [updates], "n_epochs": [epochs], "converged": [converged]})
         return pd.DataFrame(out)
 
-    return df.select(*cols).groupBy(*by).applyInPandas(fit, schema)
+    usable = df.where(F.col(label).isin(1.0, -1.0))
+    return usable.select(*cols).groupBy(*by).applyInPandas(fit, schema)
 
 
 def perceptron_report(
