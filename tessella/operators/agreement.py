@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tessella.operators.joins import attach_global, join_bounded
 
 # Candidate tables up to this many rows are broadcast.
-MAX_CANDIDATE_ROWS = 1_000_000
+MAX_CANDIDATE_ROWS = 250_000
 # Largest number of candidates for the full candidate-by-target grid.
 MAX_GRID_CANDIDATES = 100_000
 

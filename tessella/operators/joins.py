@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tessella.session import checkpoint_root
 
-# Largest small side (in rows) that is broadcast to every task.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+# Largest small side (in rows) that is broadcast to every task; model and range tables hold a key
+# and a few numbers per row, so this keeps a broadcast to some tens of megabytes.
+DEFAULT_MAX_BROADCAST_ROWS = 250_000
 
 
 def join_bounded(

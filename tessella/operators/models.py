@@ -34,8 +34,8 @@ from tessella.functions.linalg import dot, sign
 from tessella.operators.joins import join_bounded
 from tessella.session import checkpoint_root
 
-# Largest model table broadcast to every task when scoring rows.
-MAX_BROADCAST_MODELS = 1_000_000
+# Largest model table broadcast to every task when scoring rows (a key and d weights per row).
+MAX_BROADCAST_MODELS = 250_000
 
 
 # --------------------------------------------------------------------------- least squares
