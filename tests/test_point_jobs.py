@@ -150,3 +150,14 @@ def test_report_averages_groups_not_rows(spark):
     assert report.n_runs == 2 and abs(report.mean_test_error - 0.25) < 1e-12
     perc = mod.perceptron_report(fea.with_features(df, "raw")).first()
     assert perc.n_runs == 2 and perc.converged_runs == 2
+
+
+def test_join_above_the_broadcast_bound_gives_the_same_rows(spark, small_dir):
+    from tessella.operators.joins import join_bounded
+    from tessella.sources.tables import read_table
+
+    rows = fea.with_features(fea.clean_points(read_table(spark, small_dir, "labeled_points")), "raw")
+    models = mod.fit_least_squares(rows.where("is_train")).select("run_id", "weights")
+    small = join_bounded(rows, models, ["run_id"]).select("point_id", "weights").collect()
+    large = join_bounded(rows, models, ["run_id"], max_rows=0).select("point_id", "weights").collect()
+    assert sorted(map(tuple, small)) == sorted(map(tuple, large)) and small
