@@ -177,3 +177,9 @@ def read_daily_top_pair(spark: SparkSession, result: str) -> DataFrame:
     """The most frequent pair of each day from the streamed daily pair counts (ties to the greatest pair)."""
     counts = UpsertLog(result, ["day", "item_a", "item_b"]).read(spark)
     return bsk.top_pair_per_group(counts, ["day"]).select("day", "item_a", "item_b", "pair_count")
+
+
+def read_top_pair(spark: SparkSession, result: str) -> DataFrame:
+    """The single most frequent pair of the streamed pair counts as ``[pair, pair_count]``
+    (ties to the greatest pair), the same answer as the batch pair job after the last batch."""
+    return bsk.most_frequent_pair(read_pair_counts(spark, result))

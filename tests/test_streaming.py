@@ -43,6 +43,7 @@ def test_pair_stream_quarantines_rejects(spark, tmp_path):
     q2.awaitTermination()
     got = {(r.item_a, r.item_b): r.pair_count for r in counts.read_pair_counts(spark, str(tmp_path / "out")).collect()}
     assert got == {("a", "b"): 1, ("a", "c"): 1, ("b", "c"): 1}
+    assert [(r.pair, r.pair_count) for r in counts.read_top_pair(spark, str(tmp_path / "out")).collect()] == [("b c", 1)]
     assert [r.line_id for r in spark.read.parquet(str(tmp_path / "rej")).collect()] == [2]
 
 
