@@ -121,6 +121,11 @@ def score(rows: DataFrame, weights: str = "weights", features: str = "features",
     return rows.withColumn("score", s).withColumn("prediction", sign(F.col("score")))
 
 
+def predict(rows: DataFrame, models: DataFrame, by: Sequence[str], width: int, features: str = "features") -> DataFrame:
+    """Attach each group's model (``[*by, weights]``) to its rows and add ``score`` and ``prediction``."""
+    return score(join_models(rows, models.select(*by, "weights"), by), features=features, width=width)
+
+
 def is_error(prediction: str = "prediction", label: str = "label") -> Column:
     """A row is misclassified when its sign differs from the label; a 0 score is always an error."""
     return F.col(prediction).cast("double") != F.col(label)
@@ -257,6 +262,21 @@ def fit_perceptron_by(
     return usable.select(*cols).groupBy(*by).applyInPandas(fit, schema)
 
 
+def refine_perceptron(
+    rows: DataFrame,
+    models: DataFrame,
+    by: Sequence[str] = ("run_id",),
+    seed: int = 42,
+    max_epochs: int = 1000,
+    width: int = 3,
+) -> DataFrame:
+    """Continue each group's perceptron from the weights in ``models`` (``[*by, weights]``, e.g. least
+    squares); ``n_updates`` counts only new updates, so an already separating start gives 0."""
+    start = models.select(*by, F.col("weights").alias("__start"))
+    fits = fit_perceptron_by(join_models(rows, start, by), by=by, start="__start", seed=seed, max_epochs=max_epochs, width=width)
+    return fits.join(start.withColumnRenamed("__start", "start_weights"), list(by))
+
+
 def perceptron_report(
     rows: DataFrame,
     by: Sequence[str] = ("run_id",),
