@@ -140,6 +140,11 @@ def pair_key(item_a: str = "item_a", item_b: str = "item_b") -> Column:
     return json_quoted(F.concat_ws(" ", F.col(item_a), F.col(item_b)))
 
 
+def _pairs_in(n: Column) -> Column:
+    """``n (n - 1) / 2`` in exact integer arithmetic (``n (n - 1)`` is never negative, so a shift halves it)."""
+    return F.shiftright(n.cast("long") * (n.cast("long") - F.lit(1)), 1)
+
+
 def basket_quality_report(lines: DataFrame) -> DataFrame:
     """Per file: rows, lines, skipped / rejected / accepted lines, empty items, repeated ids, sizes, pairs.
 
@@ -177,7 +182,7 @@ def basket_quality_report(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == BASKET).alias("n_baskets"),
         F.coalesce(F.sum("n_empty").cast("long"), F.lit(0).cast("long")).alias("n_empty_items"),
         F.max("n_items").cast("int").alias("max_items"),
-        F.coalesce(F.sum(n * (n - 1) / 2).cast("long"), F.lit(0).cast("long")).alias("n_pairs"),
+        F.coalesce(F.sum(_pairs_in(n)), F.lit(0).cast("long")).alias("n_pairs"),
     )
     return per_file.join(id_uses, "file_name", "left").select(
         "file_name",
@@ -199,7 +204,7 @@ def distinct_pair_estimate(baskets: DataFrame, items: str = "items", rsd: float
     """HyperLogLog++ estimate of distinct pairs, exact pair occurrences and exact basket count."""
     n_baskets = baskets.agg(
         F.count(F.lit(1)).alias("n_baskets"),
-        F.sum((F.size(items).cast("long") * (F.size(items) - 1) / 2).cast("long")).alias("n_occurrences"),
+        F.sum(_pairs_in(F.size(items).cast("long"))).alias("n_occurrences"),
     )
     pairs = item_pairs(baskets, items, keep=())
     est = pairs.agg(F.approx_count_distinct(F.struct("item_a", "item_b"), rsd).cast("double").alias("distinct_pairs_estimate"))
