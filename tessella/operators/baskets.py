@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from tessella.functions.text import is_blank, json_quoted, strip_whitespace
 from tessella.operators.joins import attach_global
+from tessella.session import checkpoint_root
 
 SKIPPED, REJECTED, BASKET = "skipped", "rejected", "basket"
 
@@ -263,15 +264,53 @@ def frequent_pairs(
     baskets: DataFrame,
     items: str = "items",
     support: float = 0.0005,
-    error: float = 0.0001,
+    buckets: int = 1 << 20,
 ) -> DataFrame:
-    """Heavy-hitter pairs in bounded memory: ``[item_a, item_b, approx_count, n_occurrences]``.
+    """Pairs holding at least ``support`` of all pair occurrences, with exact counts, in bounded memory:
+    ``[item_a, item_b, approx_count, n_occurrences]``.
+
+    Two passes over the pair occurrences, both in the JVM (the bucket-count
+    filter of Park, Chen and Yu, 1995):
+
+    1. Count occurrences per hash bucket of the pair (at most ``buckets``
+       counters per task, combined map-side). A pair with count >= s·N lies in a
+       bucket with count >= s·N, and at most 1/s buckets can reach that, so the
+       set of heavy buckets has a proven size bound and is broadcast.
+    2. Count exactly the pairs that fall in heavy buckets; keep those >= s·N.
+
+    The reported counts are exact (no error), and no pair is missed.
+    """
+    pairs = item_pairs(baskets, items, keep=()).select("item_a", "item_b")
+    bucket = F.pmod(F.xxhash64("item_a", "item_b"), F.lit(buckets))
+    per_bucket = pairs.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(baskets.sparkSession)
+    per_bucket = per_bucket.checkpoint(eager=True)
+    total = per_bucket.agg(F.coalesce(F.sum("n"), F.lit(0).cast("long")).alias("n_occurrences"))
+    # At most 1/support buckets can hold support·N occurrences each.
+    heavy = attach_global(per_bucket, total).where(F.col("n") >= F.lit(support) * F.col("n_occurrences")).select("bucket")
+    candidates = pairs.withColumn("bucket", bucket).join(F.broadcast(heavy), "bucket", "left_semi")
+    counts = candidates.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("approx_count"))
+    return (
+        attach_global(counts, total)
+        .where(F.col("approx_count") >= F.lit(support) * F.col("n_occurrences"))
+        .select("item_a", "item_b", "approx_count", "n_occurrences")
+    )
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1/error)`` counters;
-    summaries are merged by addition (a partial + final aggregate), so an
-    estimate is never above the true count and at most ``error * N`` below it.
-    Every pair with true count >= ``support * N`` is reported, and no pair below
-    ``(support - error) * N``, since only estimates >= (support - error) * N are kept.
+
+def frequent_pairs_one_pass(
+    baskets: DataFrame,
+    items: str = "items",
+    support: float = 0.0005,
+    error: float = 0.0001,
+) -> DataFrame:
+    """One-pass alternative to ``frequent_pairs``: Misra-Gries summaries per partition.
+
+    Each partition keeps ``ceil(1/error)`` counters; summaries are merged by
+    addition, so an estimate is never above the true count and at most
+    ``error * N`` below it. Every pair with true count >= ``support * N`` is
+    reported, and none below ``(support - error) * N``. Pair keys pass through
+    Python workers as Arrow batches, so this costs more CPU than the two-pass
+    filter but reads the pairs once.
     """
     capacity = int(-(-1 // error))
     # Items never contain a space (they come from splitting on spaces), so

@@ -140,9 +140,24 @@ def test_heavy_hitters_with_pruned_summary(spark):
     baskets = ops.distinct_baskets(lines)
     exact = {(r.item_a, r.item_b): r.pair_count for r in ops.pair_counts(baskets).collect()}
     total = sum(exact.values())
-    got = {(r.item_a, r.item_b): r for r in ops.frequent_pairs(baskets, support=0.05, error=0.01).collect()}
+    got = {(r.item_a, r.item_b): r for r in ops.frequent_pairs_one_pass(baskets, support=0.05, error=0.01).collect()}
     assert ("hot", "pot") in got
     for pair, r in got.items():
         assert exact[pair] >= 0.04 * total
         assert exact[pair] - 0.01 * total <= r.approx_count <= exact[pair]
         assert r.n_occurrences == total
+    # The two-pass filter with few buckets (many collisions) still finds exactly the frequent pairs.
+    two_pass = {(r.item_a, r.item_b): r.approx_count for r in ops.frequent_pairs(baskets, support=0.05, buckets=16).collect()}
+    assert two_pass == {p: n for p, n in exact.items() if n >= 0.05 * total}
+
+
+def test_two_pass_frequent_pairs_equal_exact_counts_on_a_table(spark, mid_dir):
+    from tessella.sources.tables import read_table
+
+    exact = {(r.item_a, r.item_b): r.pair_count for r in jobs.pair_counts(spark, mid_dir).collect()}
+    total = sum(exact.values())
+    support = 5 / total
+    baskets = ops.distinct_baskets(read_table(spark, mid_dir, "basket_lines"))
+    got = {(r.item_a, r.item_b): (r.approx_count, r.n_occurrences) for r in ops.frequent_pairs(baskets, support=support).collect()}
+    want = {p: (n, total) for p, n in exact.items() if n >= support * total}
+    assert want and got == want
