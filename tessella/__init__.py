@@ -19,6 +19,6 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # Functions that run in Python workers (the least-squares solve, the perceptron
-# pass, the heavy-hitter summary) are shipped by value, so executors need only
+# pass, the one-pass heavy-hitter summary) are shipped by value, so executors need only
 # pyspark, numpy, pandas and pyarrow, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
