@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessella.operators.joins import attach_global, join_bounded
+from tessella.session import checkpoint_root
 
 # Candidate tables up to this many rows are broadcast.
 MAX_CANDIDATE_ROWS = 250_000
@@ -68,7 +69,9 @@ def match_counts(candidates: DataFrame, targets: DataFrame, max_candidate_rows:
     gets the full candidate list (one array from a one-row aggregate of the
     bounded candidate table) and looks up its counts there.
     """
-    t = distinct_targets(targets)
+    # The distinct targets feed both the item join and the grid of target ids; materialise them once.
+    checkpoint_root(targets.sparkSession)
+    t = distinct_targets(targets).checkpoint(eager=True)
     c = distinct_candidates(candidates).where(F.col("label").isNotNull())
     paired = join_bounded(
         t.where(F.col("label").isNotNull()),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tessella.functions.keys import order_key
 from tessella.functions.linalg import bias_features, dot, is_finite, is_sign_label, line_through_points, quadratic_features, sign
+from tessella.session import checkpoint_root
 
 POINT_COLUMNS = ("point_id", "run_id", "x1", "x2", "label", "is_train")
 ANCHORS = ("anchor_p_x", "anchor_p_y", "anchor_q_x", "anchor_q_y")
@@ -96,6 +97,9 @@ def flag_first_fraction(
     """
     group_cols = list(group_cols)
     keyed = df.withColumn("__key", order_key(seed, id_col)).withColumn("__bucket", F.substring("__key", 1, prefix_len))
+    # The keyed rows feed both the bucket sizes and the ranking; materialise them once.
+    checkpoint_root(df.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     sizes = keyed.groupBy(*group_cols, "__bucket").agg(F.count(F.lit(1)).alias("__size"))
     by_group = Window.partitionBy(*group_cols)
     running = by_group.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -149,6 +149,9 @@ def least_squares_errors(
     label: str = "label",
 ) -> DataFrame:
     """Fit on each group's training rows, score all its rows; ``[*by, n_train, n_test, train_error, test_error]``."""
+    # The rows feed both the fit and the scoring; materialise them once.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     models = fit_least_squares(rows.where("is_train"), label=label, by=by, width=width).select(*by, "weights")
     scored = score(join_models(rows, models, by), width=width)
     return error_rates(scored, by, label)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessella.functions.keys import order_key
 from tessella.operators.joins import join_bounded
+from tessella.session import checkpoint_root
 
 
 def success_rates(df: DataFrame, success: str, by: Sequence[str]) -> DataFrame:
@@ -176,6 +177,9 @@ def density_histogram(
     times the width sum to 1 per group.
     """
     by = list(by)
+    # The values feed both the ranges and the binning; materialise them once instead of computing twice.
+    checkpoint_root(values.sparkSession)
+    values = values.select(*by, value).checkpoint(eager=True)
     ranges = _ranges(values, value, by, bins)
     binned = join_bounded(values.select(*by, value), ranges, by).select(
         *by, F.least(F.floor((F.col(value) - F.col("lo")) / F.col("width")) + 1, F.lit(bins)).cast("int").alias("bin")
