@@ -150,8 +150,8 @@ def basket_quality_report(lines: DataFrame) -> DataFrame:
     """Per file: rows, lines, skipped / rejected / accepted lines, empty items, repeated ids, sizes, pairs.
 
     Per-line facts are computed before the shuffle on ``line_id``, which carries
-    only small columns. Repeated ids are found with one more aggregate keyed by
-    ``(file_name, transaction_id)``.
+    only small columns; two further partial aggregates give the per-id and the
+    per-file totals.
     """
     classified = classify_lines(lines)
     items = parse_items(F.col("value"))
@@ -166,36 +166,27 @@ def basket_quality_report(lines: DataFrame) -> DataFrame:
     per_line = per_row.groupBy("line_id", "file_name", "status", "transaction_id", "n_items", "n_empty").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    # Baskets whose id opens more than one basket of the same file.
-    id_uses = (
-        per_line.where(F.col("status") == BASKET)
-        .groupBy("file_name", "transaction_id")
-        .agg(F.count(F.lit(1)).alias("uses"))
-        .groupBy("file_name")
-        .agg(F.sum(F.when(F.col("uses") > 1, F.col("uses")).otherwise(F.lit(0))).alias("n_repeated_ids"))
-    )
+    # One chain of aggregates, so the lines are read and shuffled once: per (file, status, id) first,
+    # which also tells how many baskets open with each id, then per file.
     n = F.col("n_items").cast("long")
-    per_file = per_line.groupBy("file_name").agg(
+    per_id = per_line.groupBy("file_name", "status", "transaction_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("status") == SKIPPED).alias("n_skipped"),
-        F.count_if(F.col("status") == REJECTED).alias("n_rejected"),
-        F.count_if(F.col("status") == BASKET).alias("n_baskets"),
-        F.coalesce(F.sum("n_empty").cast("long"), F.lit(0).cast("long")).alias("n_empty_items"),
-        F.max("n_items").cast("int").alias("max_items"),
-        F.coalesce(F.sum(_pairs_in(n)), F.lit(0).cast("long")).alias("n_pairs"),
+        F.sum("n_empty").alias("n_empty"),
+        F.max("n_items").alias("max_items"),
+        F.sum(_pairs_in(n)).alias("n_pairs"),
     )
-    return per_file.join(id_uses, "file_name", "left").select(
-        "file_name",
-        "n_rows",
-        "n_lines",
-        "n_skipped",
-        "n_rejected",
-        "n_baskets",
-        "n_empty_items",
-        F.coalesce("n_repeated_ids", F.lit(0).cast("long")).alias("n_repeated_ids"),
-        "max_items",
-        "n_pairs",
+    is_basket = F.col("status") == BASKET
+    return per_id.groupBy("file_name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_lines").alias("n_lines"),
+        F.coalesce(F.sum(F.when(F.col("status") == SKIPPED, F.col("n_lines"))), F.lit(0).cast("long")).alias("n_skipped"),
+        F.coalesce(F.sum(F.when(F.col("status") == REJECTED, F.col("n_lines"))), F.lit(0).cast("long")).alias("n_rejected"),
+        F.coalesce(F.sum(F.when(is_basket, F.col("n_lines"))), F.lit(0).cast("long")).alias("n_baskets"),
+        F.coalesce(F.sum("n_empty").cast("long"), F.lit(0).cast("long")).alias("n_empty_items"),
+        F.coalesce(F.sum(F.when(is_basket & (F.col("n_lines") > 1), F.col("n_lines"))), F.lit(0).cast("long")).alias("n_repeated_ids"),
+        F.max("max_items").cast("int").alias("max_items"),
+        F.coalesce(F.sum("n_pairs"), F.lit(0).cast("long")).alias("n_pairs"),
     )
 
 
