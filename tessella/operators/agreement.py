@@ -42,7 +42,9 @@ def candidate_scores(candidates: DataFrame, targets: DataFrame) -> DataFrame:
 
     Every candidate appears, with score 0 when nothing matches.
     """
-    t = distinct_targets(targets)
+    # The distinct targets feed both the per-label counts and the target count; materialise them once.
+    checkpoint_root(targets.sparkSession)
+    t = distinct_targets(targets).checkpoint(eager=True)
     per_label = t.where(F.col("label").isNotNull()).groupBy("item_id", "label").agg(F.count(F.lit(1)).alias("n"))
     c = distinct_candidates(candidates)
     matched = c.where(F.col("label").isNotNull()).join(per_label, ["item_id", "label"])
@@ -56,6 +58,9 @@ def candidate_scores(candidates: DataFrame, targets: DataFrame) -> DataFrame:
 
 def best_candidates(scores: DataFrame) -> DataFrame:
     """Every candidate whose score equals the highest: ``[candidate, score, n_tied]``."""
+    # One row per candidate, read three times below: materialise it once.
+    checkpoint_root(scores.sparkSession)
+    scores = scores.checkpoint(eager=True)
     top = scores.agg(F.max("score").alias("top"))
     tied = attach_global(scores, top).where(F.col("score") == F.col("top"))
     n_tied = tied.agg(F.count(F.lit(1)).alias("n_tied"))

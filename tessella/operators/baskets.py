@@ -193,17 +193,20 @@ def basket_quality_report(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- sketches
 
 def distinct_pair_estimate(baskets: DataFrame, items: str = "items", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct pairs, exact pair occurrences and exact basket count."""
-    n_baskets = baskets.agg(
-        F.count(F.lit(1)).alias("n_baskets"),
-        F.sum(_pairs_in(F.size(items).cast("long"))).alias("n_occurrences"),
-    )
-    pairs = item_pairs(baskets, items, keep=())
-    est = pairs.agg(F.approx_count_distinct(F.struct("item_a", "item_b"), rsd).cast("double").alias("distinct_pairs_estimate"))
-    return attach_global(est, n_baskets).select(
-        "distinct_pairs_estimate",
-        F.coalesce("n_occurrences", F.lit(0).cast("long")).alias("n_occurrences"),
-        "n_baskets",
+    """HyperLogLog++ estimate of distinct pairs, exact pair occurrences and exact basket count, in one pass.
+
+    The pair expansion keeps one row for baskets without pairs (outer generators),
+    so baskets, occurrences and the sketch come from a single aggregate.
+    """
+    first = baskets.select(F.col(items).alias("__items"), F.posexplode(items).alias("pos_a", "__x"))
+    rest = F.slice(F.col("__items"), F.col("pos_a") + 2, F.size("__items") - F.col("pos_a") - 1)
+    rows = first.select("pos_a", "__x", F.posexplode_outer(rest).alias("__k", "__y"))
+    is_pair = F.col("__k").isNotNull()
+    pair = F.when(is_pair, F.struct(F.least("__x", "__y").alias("a"), F.greatest("__x", "__y").alias("b")))
+    return rows.agg(
+        F.approx_count_distinct(pair, rsd).cast("double").alias("distinct_pairs_estimate"),
+        F.count_if(is_pair).alias("n_occurrences"),
+        F.count_if((F.col("pos_a") == 0) & (F.coalesce(F.col("__k"), F.lit(0)) == 0)).alias("n_baskets"),
     )
 
 

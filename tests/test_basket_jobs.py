@@ -130,6 +130,8 @@ def test_sketches_within_bounds(spark, mid_dir):
     est = jobs.distinct_pair_count_approx(spark, mid_dir).collect()[0]
     assert abs(est.distinct_pairs_estimate - len(exact)) <= 0.05 * len(exact)
     assert est.n_occurrences == total
+    assert est.n_baskets == con.execute(jobs.PARSE_TRANSACTION_LINES_SQL.replace(
+        "SELECT line_id, file_name, transaction_id, items FROM b", "SELECT count(*) FROM b")).fetchone()[0]
 
 
 def test_heavy_hitters_with_pruned_summary(spark):
