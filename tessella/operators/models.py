@@ -188,18 +188,24 @@ def mean_weights(models: DataFrame, by: Sequence[str] = (), weights: str = "weig
 PERCEPTRON_SCHEMA = "weights array<double>, n_updates long, n_epochs int, converged boolean"
 
 
-def _epoch_order(ids: np.ndarray, seed: int, epoch: int) -> np.ndarray:
+def _epoch_order(ids: Sequence[int], seed: int, epoch: int) -> list[int]:
     """Visiting order of one epoch: ascending MD5 hex of ``seed:epoch:id``, ties by id."""
-    keys = [hashlib.md5(f"{seed}:{epoch}:{int(i)}".encode()).hexdigest() for i in ids]
-    return np.array(sorted(range(len(ids)), key=lambda k: (keys[k], int(ids[k]))), dtype=np.int64)
+    prefix = f"{seed}:{epoch}:"
+    keys = [(hashlib.md5(f"{prefix}{i}".encode()).hexdigest(), i, k) for k, i in enumerate(ids)]
+    keys.sort()
+    return [k for _, _, k in keys]
 
 
 def _sign(v: float) -> int:
     return 1 if v > 0 else (-1 if v < 0 else 0)
 
 
-def perceptron_pass(w: list[float], z: np.ndarray, y: np.ndarray, order: np.ndarray) -> tuple[list[float], int]:
-    """One epoch: visit rows in ``order``; on each mistake add ``y·z`` to ``w``. Returns (w, updates)."""
+def perceptron_pass(w: list[float], z: Sequence[Sequence[float]], y: Sequence[int], order: Sequence[int]) -> tuple[list[float], int]:
+    """One epoch: visit rows in ``order``; on each mistake add ``y·z`` to ``w``. Returns (w, updates).
+
+    The score is summed left to right (w0·z0 + w1·z1 + ...), so results are
+    reproducible bit for bit.
+    """
     w = list(w)
     width = len(w)
     updates = 0
@@ -208,16 +214,24 @@ def perceptron_pass(w: list[float], z: np.ndarray, y: np.ndarray, order: np.ndar
         s = w[0] * row[0]
         for i in range(1, width):
             s = s + w[i] * row[i]
-        if _sign(s) != y[k]:
+        label = y[k]
+        if _sign(s) != label:
             for i in range(width):
-                w[i] = w[i] + y[k] * row[i]
+                w[i] = w[i] + label * row[i]
             updates += 1
     return w, updates
 
 
-def perceptron_fit(ids: np.ndarray, z: np.ndarray, y: np.ndarray, w0: list[float], seed: int, max_epochs: int) -> tuple[list[float], int, int, bool]:
-    """Serial perceptron from ``w0``: reshuffled epochs until one makes no update, or ``max_epochs``."""
-    w, total = list(w0), 0
+def perceptron_fit(ids, z, y, w0: list[float], seed: int, max_epochs: int) -> tuple[list[float], int, int, bool]:
+    """Serial perceptron from ``w0``: reshuffled epochs until one makes no update, or ``max_epochs``.
+
+    ``ids``, ``z`` (rows of features) and ``y`` (±1 labels) may be arrays or lists;
+    they are turned into plain Python lists, which the sequential loop reads fastest.
+    """
+    ids = [int(i) for i in ids]
+    z = [list(map(float, row)) for row in z]
+    y = [int(v) for v in y]
+    w, total = [float(v) for v in w0], 0
     for epoch in range(max_epochs):
         w, updates = perceptron_pass(w, z, y, _epoch_order(ids, seed, epoch))
         total += updates
@@ -252,11 +266,8 @@ def fit_perceptron_by(
     schema = f"{schema}, {PERCEPTRON_SCHEMA}"
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = pdf[id_col].to_numpy()
-        z = np.stack(pdf[features].to_numpy()).astype(float)
-        y = pdf[label].to_numpy().astype(int)
         w0 = list(pdf[start].iloc[0]) if start else [0.0] * width
-        w, updates, epochs, converged = perceptron_fit(ids, z, y, w0, seed, max_epochs)
+        w, updates, epochs, converged = perceptron_fit(pdf[id_col], pdf[features], pdf[label], w0, seed, max_epochs)
         out = {b: [pdf[b].iloc[0]] for b in by}
         out.update({"weights": [w], "n_updates": [updates], "n_epochs": [epochs], "converged": [converged]})
         return pd.DataFrame(out)
@@ -338,9 +349,9 @@ def fit_perceptron_sharded(
         w_now, e = list(w), epoch
 
         def one_pass(pdf: pd.DataFrame) -> pd.DataFrame:
-            ids = pdf["id"].to_numpy()
-            z = np.stack(pdf["z"].to_numpy()).astype(float)
-            y = pdf["y"].to_numpy().astype(int)
+            ids = [int(i) for i in pdf["id"]]
+            z = [list(map(float, row)) for row in pdf["z"]]
+            y = [int(v) for v in pdf["y"]]
             w_new, updates = perceptron_pass(w_now, z, y, _epoch_order(ids, seed, e))
             return pd.DataFrame({"weights": [w_new], "updates": [updates]})
 
