@@ -32,3 +32,12 @@ def test_udfs_run_from_another_directory():
     assert out.returncode == 0, out.stderr[-2000:]
     weights = ast.literal_eval(out.stdout.strip().splitlines()[-1])
     assert all(abs(a - b) < 1e-9 for a, b in zip(weights, [-0.5, 0.5, 0.5]))
+
+
+def test_command_line_lists_every_job():
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root)
+    out = subprocess.run([sys.executable, "-m", "tessella", "list"], cwd=tempfile.mkdtemp(), env=env, capture_output=True, text=True, timeout=120)
+    assert out.returncode == 0, out.stderr[-2000:]
+    names = {line.split()[0] for line in out.stdout.splitlines() if line.strip()}
+    assert {"pair_counts", "initial_letter_count_job", "coin_flip_experiment", "perceptron_fit_large_run"} <= names
