@@ -5,6 +5,10 @@ Each micro-batch writes the rows it changed to
 streaming state holds the running totals), so a batch replayed after a failure
 writes the same rows again under a new attempt; readers take, for each key, a
 row of the highest batch id, so a replay never adds twice and nothing is deleted.
+
+``compact`` writes the current table as a snapshot ``<path>.snapshots/through=<n>``;
+readers then take the newest snapshot plus the batches after it, so reads stay
+fast on a long-running stream (older batch folders can be removed by their owner).
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +29,35 @@ class UpsertLog:
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         changed.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
+    def _snapshots(self) -> str:
+        return f"{self.path}.snapshots"
+
+    def _newest_snapshot(self, spark: SparkSession) -> int | None:
+        try:
+            row = spark.read.parquet(self._snapshots()).agg(F.max("through").alias("n")).first()
+        except AnalysisException as err:
+            # No snapshot has been written yet.
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return None if row is None else row["n"]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: the latest written row per key."""
-        log = spark.read.parquet(self.path)
+        log = spark.read.parquet(self.path).drop("attempt")
+        through = self._newest_snapshot(spark)
+        if through is not None:
+            snapshot = spark.read.parquet(self._snapshots()).where(F.col("through") == through)
+            base = snapshot.drop("attempt", "through").withColumn("batch_id", F.lit(through).cast(log.schema["batch_id"].dataType))
+            log = base.unionByName(log.where(F.col("batch_id") > through))
         latest = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
-        return log.withColumn("__rank", F.row_number().over(latest)).where("__rank = 1").drop("__rank", "batch_id", "attempt")
+        return log.withColumn("__rank", F.row_number().over(latest)).where("__rank = 1").drop("__rank", "batch_id")
+
+    def compact(self, spark: SparkSession) -> int:
+        """Write the current table as a snapshot through the newest batch; returns that batch id."""
+        through = spark.read.parquet(self.path).agg(F.max("batch_id")).first()[0]
+        self.read(spark).write.parquet(f"{self._snapshots()}/through={through}/attempt={uuid.uuid4().hex}")
+        return through
 
     def foreach_batch(self):
         """A ``foreachBatch`` function writing each micro-batch's changed rows."""

@@ -81,3 +81,16 @@ def test_daily_streams_equal_batch_jobs(spark, small_dir, tmp_path):
     got = sorted(tuple(r) for r in counts.read_daily_top_pair(spark, str(tmp_path / "r2")).collect())
     want = sorted(tuple(r) for r in basket_jobs.daily_top_pair(spark, small_dir).collect())
     assert got == want
+
+
+def test_upsert_log_compaction_keeps_the_table(spark, tmp_path):
+    from tessella.streaming.upsert import UpsertLog
+
+    log = UpsertLog(str(tmp_path / "t"), ["k"])
+    # Made-up running totals for three keys over three batches; batch 1 is replayed.
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    log.write_batch(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    assert log.compact(spark) == 1
+    log.write_batch(spark.createDataFrame([("c", 5), ("b", 3)], "k string, n long"), 2)
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 2), ("b", 3), ("c", 5)]
