@@ -54,7 +54,7 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def parse_items(value: Column) -> Column:
     """Items of an accepted line: second field stripped, split on every single space."""
-    return F.split(strip_whitespace(_fields(value).getItem(1)), " ", -1)
+    return F.split(strip_whitespace(F.get(_fields(value), 1)), " ", -1)
 
 
 def parse_transactions(lines: DataFrame, value: str = "value", keep: Sequence[str] = ("line_id", "file_name")) -> DataFrame:
@@ -63,7 +63,7 @@ def parse_transactions(lines: DataFrame, value: str = "value", keep: Sequence[st
     return (
         classify_lines(lines, value)
         .where(F.col("status") == BASKET)
-        .select(*keep, _fields(v).getItem(0).alias("transaction_id"), parse_items(v).alias("items"))
+        .select(*keep, F.get(_fields(v), 0).alias("transaction_id"), parse_items(v).alias("items"))
     )
 
 
@@ -159,7 +159,7 @@ def basket_quality_report(lines: DataFrame) -> DataFrame:
         "line_id",
         "file_name",
         "status",
-        F.when(F.col("status") == BASKET, _fields(F.col("value")).getItem(0)).alias("transaction_id"),
+        F.when(F.col("status") == BASKET, F.get(_fields(F.col("value")), 0)).alias("transaction_id"),
         F.when(F.col("status") == BASKET, F.size(items)).alias("n_items"),
         F.when(F.col("status") == BASKET, F.size(F.filter(items, lambda x: x == F.lit("")))).alias("n_empty"),
     )
