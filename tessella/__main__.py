@@ -2,6 +2,8 @@
 
     python -m tessella list
     python -m tessella <job> <tables_dir> [--output PATH] [--show N] [--master URL]
+    python -m tessella letters-from-text <text_path> --output OUT_FOLDER
+    python -m tessella top-pair-from-text <transactions_path> --output OUT_FOLDER
 
 With ``--output`` the result is written as Parquet to a new folder (an
 existing folder is never replaced); otherwise the first ``--show`` rows are
@@ -43,6 +45,14 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     registry = jobs()
+    on_files = {"letters-from-text": text_jobs.letter_count_job_on_text_files, "top-pair-from-text": basket_jobs.pair_job_on_text_files}
+    if args.job in on_files:
+        if not args.tables or not args.output:
+            parser.error(f"{args.job} needs the input path and --output")
+        spark = build_session(args.master, args.shuffle_partitions, app_name=f"tessella-{args.job}")
+        on_files[args.job](spark, args.tables, args.output).show(args.show, truncate=False)
+        spark.stop()
+        return 0
     if args.job == "list":
         for name in sorted(registry):
             doc = (registry[name].__doc__ or "").strip().split("\n")[0]
