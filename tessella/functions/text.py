@@ -59,8 +59,12 @@ def is_blank(text: Column | str) -> Column:
 
 
 def strip_whitespace(text: Column | str) -> Column:
-    """Remove white space from both ends, with Python's definition of white space."""
-    return F.regexp_replace(_col(text), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")
+    """Remove white space from both ends, with Python's definition of white space.
+
+    The trailing match may only start where a white-space run starts (lookbehind),
+    so long runs inside a line are scanned once rather than from every position.
+    """
+    return F.regexp_replace(_col(text), f"^{WHITESPACE_CLASS}+|(?<!{WHITESPACE_CLASS}){WHITESPACE_CLASS}+\\z", "")
 
 
 def has_ascii_letter(text: Column | str) -> Column:

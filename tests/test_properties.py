@@ -47,3 +47,16 @@ def test_pair_counts_match_brute_force_under_any_partitioning(spark, baskets):
         got = {(r.item_a, r.item_b): r.pair_count for r in ops.pair_counts(df.repartition(parts)).collect()}
         assert got == dict(want)
         assert sum(got.values()) == sum(len(b) * (len(b) - 1) // 2 for b in baskets)
+
+
+def test_stripping_a_long_white_space_run_is_linear(spark):
+    import time
+
+    # A made-up line with a 50,000-character run of spaces inside and white space at both ends.
+    s = "\t a" + " " * 50_000 + "b 　"
+    df = spark.createDataFrame([(s,)], "v string")
+    df.select(strip_whitespace(F.lit("  x  ")).alias("x")).first()
+    start = time.perf_counter()
+    got = df.select(strip_whitespace("v").alias("x")).first().x
+    assert got == s.strip()
+    assert time.perf_counter() - start < 20
