@@ -198,15 +198,17 @@ def distinct_pair_estimate(baskets: DataFrame, items: str = "items", rsd: float
     The pair expansion keeps one row for baskets without pairs (outer generators),
     so baskets, occurrences and the sketch come from a single aggregate.
     """
-    first = baskets.select(F.col(items).alias("__items"), F.posexplode(items).alias("pos_a", "__x"))
+    first = baskets.select(F.col(items).alias("__items"), F.posexplode_outer(items).alias("pos_a", "__x"))
     rest = F.slice(F.col("__items"), F.col("pos_a") + 2, F.size("__items") - F.col("pos_a") - 1)
     rows = first.select("pos_a", "__x", F.posexplode_outer(rest).alias("__k", "__y"))
     is_pair = F.col("__k").isNotNull()
     pair = F.when(is_pair, F.struct(F.least("__x", "__y").alias("a"), F.greatest("__x", "__y").alias("b")))
+    # Each basket has exactly one row at (first position, first partner), empty baskets included.
+    first_row = (F.coalesce(F.col("pos_a"), F.lit(0)) == 0) & (F.coalesce(F.col("__k"), F.lit(0)) == 0)
     return rows.agg(
         F.approx_count_distinct(pair, rsd).cast("double").alias("distinct_pairs_estimate"),
         F.count_if(is_pair).alias("n_occurrences"),
-        F.count_if((F.col("pos_a") == 0) & (F.coalesce(F.col("__k"), F.lit(0)) == 0)).alias("n_baskets"),
+        F.count_if(first_row).alias("n_baskets"),
     )
 
 

@@ -163,3 +163,10 @@ def test_two_pass_frequent_pairs_equal_exact_counts_on_a_table(spark, mid_dir):
     got = {(r.item_a, r.item_b): (r.approx_count, r.n_occurrences) for r in ops.frequent_pairs(baskets, support=support).collect()}
     want = {p: (n, total) for p, n in exact.items() if n >= support * total}
     assert want and got == want
+
+
+def test_distinct_pair_estimate_counts_every_basket(spark):
+    # Made-up baskets: empty, single item, and two with pairs.
+    df = spark.createDataFrame([(1, []), (2, ["a"]), (3, ["a", "b", "a"]), (4, ["b", "a"])], "line_id long, items array<string>")
+    row = ops.distinct_pair_estimate(df).first()
+    assert (row.n_baskets, row.n_occurrences, row.distinct_pairs_estimate) == (4, 4, 2.0)
