@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessella.llm.components import connected_components
@@ -28,7 +28,7 @@ from tessella.operators.joins import join_bounded
 from tessella.session import fresh_folder
 
 PARTS = 3
-_ROWS = "key long, doc long, size int, check long, flips_low long, flips_high long"
+_ROWS = "key long, doc long, size int, check long, flips array<long>"
 
 
 def band_edges(largest: int) -> np.ndarray:
@@ -90,6 +90,20 @@ def signatures(owners: np.ndarray, elements: np.ndarray, sizes: np.ndarray, perc
     return np.repeat(sets[entry], PARTS)[given.ravel()], keys.ravel()[given.ravel()]
 
 
+def parities(owners: np.ndarray, elements: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """For every set, bits that each element flips one of; a set has about as many bits as elements.
+
+    Two sets differ in at least as many elements as bits. Lengths are powers of two, so the halves of
+    the longer one, combined by exclusive or, match the shorter one.
+    """
+    longs = 1 << np.maximum(1, np.ceil(np.log2(np.maximum(sizes, 1) / 64)).astype(np.int64))
+    first = np.cumsum(longs) - longs
+    flips = np.zeros(int(longs.sum()), np.uint64)
+    place = first[owners] + ((elements >> np.uint64(6)).astype(np.int64) & (longs[owners] - 1))
+    np.bitwise_xor.at(flips, place, np.uint64(1) << (elements & np.uint64(63)))
+    return np.split(flips.view(np.int64), first[1:])
+
+
 def _describe(words: int, percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher()
@@ -100,21 +114,15 @@ def _describe(words: int, percent: int):
                 owners, elements = shingle_sets(block, hasher, words)
                 sizes = np.bincount(owners, minlength=block.count)
                 first = np.cumsum(sizes) - sizes
-                bit = np.uint64(1) << (elements & np.uint64(63))
-                high = (elements >> np.uint64(6)) & np.uint64(1) == 1
                 yield pd.DataFrame({
                     "key": np.where(sizes > 0, _per_set(np.add, mixed(elements), first, sizes), mixed(ids)).view(np.int64),
                     "doc": ids,
                     "size": sizes.astype(np.int32),
                     "check": _per_set(np.add, mixed(elements + np.uint64(1)), first, sizes).view(np.int64),
-                    "flips_low": _per_set(np.bitwise_xor, np.where(high, np.uint64(0), bit), first, sizes).view(np.int64),
-                    "flips_high": _per_set(np.bitwise_xor, np.where(high, bit, np.uint64(0)), first, sizes).view(np.int64),
+                    "flips": parities(owners, elements, sizes),
                 })
                 sets, keys = signatures(owners, elements, sizes, percent)
-                yield pd.DataFrame({
-                    "key": keys.view(np.int64), "doc": ids[sets], "size": np.full(len(sets), -1, np.int32),
-                    "check": np.zeros(len(sets), np.int64), "flips_low": np.zeros(len(sets), np.int64), "flips_high": np.zeros(len(sets), np.int64),
-                })
+                yield pd.DataFrame({"key": keys.view(np.int64), "doc": ids[sets], "size": np.full(len(sets), -1, np.int32), "check": np.zeros(len(sets), np.int64), "flips": None})
 
     return run
 
@@ -141,6 +149,17 @@ def _similar(words: int, percent: int):
     return run
 
 
+def _differing_bits(a: Column, b: Column) -> Column:
+    """In how many bits two :func:`parities` differ, whose lengths differ by a factor of two at most."""
+    shorter = F.least(F.size(a), F.size(b))
+
+    def folded(x: Column) -> Column:
+        halves = F.zip_with(F.slice(x, F.lit(1), shorter), F.slice(x, shorter + 1, shorter), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(x) > shorter, halves).otherwise(x)
+
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+
+
 def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles reach ``percent`` % Jaccard similarity.
 
@@ -174,34 +193,29 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = spark.read.parquet(f"{folder}/members")
     join_bounded(texts, members.select("doc").distinct(), ["doc"]).dropDuplicates(["doc"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    traits = sets.where("doc = lead").select("doc", "size", "flips_low", "flips_high").dropDuplicates(["doc"])
+    traits = sets.where("doc = lead").dropDuplicates(["doc"]).select("doc", "size", F.col("flips")[0].alias("few"), "flips")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs ``[a, b]`` that are similar enough; most others already differ in too many bits to need their texts."""
+        a, b = (traits.select(F.col("doc").alias(x), F.col("size").alias(f"size_{x}"), F.col("flips").alias(f"flips_{x}")) for x in "ab")
+        differ = _differing_bits(F.col("flips_a"), F.col("flips_b"))
+        pairs = pairs.join(a, "a").join(b, "b").where(near_size).where((100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
         a, b = (texts.select(F.col("doc").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         pairs.join(a, "a").join(b, "b").mapInPandas(_similar(words, percent), "a long, b long").write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def possible(pairs: DataFrame) -> DataFrame:
-        """Drop pairs whose sizes, or whose element parities, already differ too much."""
-        return pairs.where(
-            f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b) and "
-            f"{100 + percent} * (bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b)) <= {100 - percent} * (size_a + size_b)"
-        )
-
-    def described(x: str) -> DataFrame:
-        return traits.select(F.col("doc").alias(x), F.col("size").alias(f"size_{x}"), F.col("flips_low").alias(f"low_{x}"), F.col("flips_high").alias(f"high_{x}"))
-
-    to_lead = members.where("doc != lead").select(F.col("lead").alias("a"), F.col("doc").alias("b")).distinct()
-    links = verified(possible(to_lead.join(described("a"), "a").join(described("b"), "b")).select("a", "b"), "links")
+    near_size = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+    links = verified(members.where("doc != lead").select(F.col("lead").alias("a"), F.col("doc").alias("b")).distinct(), "links")
     found = connected_components(links).withColumnsRenamed({"node": "doc"})
 
     # Documents of a group that its lead didn't reach meet the others of the group.
     placed = members.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     leads = found.select(F.col("doc").alias("lead"), F.col("component").alias("main"))
-    placed = placed.join(leads, "lead", "left").withColumn("main", F.coalesce("main", "lead")).join(traits, "doc")
-    side = {x: [F.col("key"), *(F.col(c).alias(f"{n}_{x}") for c, n in (("doc", "doc"), ("component", "component"), ("main", "main"), ("size", "size"), ("flips_low", "low"), ("flips_high", "high")))] for x in "ab"}
+    placed = placed.join(leads, "lead", "left").withColumn("main", F.coalesce("main", "lead")).join(traits.select("doc", "size", "few"), "doc")
+    side = {x: [F.col("key"), *(F.col(c).alias(f"{c}_{x}") for c in ("doc", "component", "main", "size", "few"))] for x in "ab"}
     apart = placed.where("component != main").select(side["a"]).join(placed.where("doc != lead").select(side["b"]), "key")
-    apart = possible(apart.where("component_a != component_b and (component_b = main_b or doc_a < doc_b)"))
+    apart = apart.where("component_a != component_b and (component_b = main_b or doc_a < doc_b)").where(near_size)
+    apart = apart.where(f"{100 + percent} * bit_count(few_a ^ few_b) <= {100 - percent} * (size_a + size_b)")
     more = verified(apart.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct(), "more")
     found = connected_components(links.union(more)).withColumnsRenamed({"node": "lead"})
     return sets.join(found, "lead", "left").select(
