@@ -193,29 +193,31 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = spark.read.parquet(f"{folder}/members")
     join_bounded(texts, members.select("doc").distinct(), ["doc"]).dropDuplicates(["doc"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    traits = sets.where("doc = lead").dropDuplicates(["doc"]).select("doc", "size", F.col("flips")[0].alias("few"), "flips")
+    traits = sets.where("doc = lead").dropDuplicates(["doc"]).select("doc", "size", "flips")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs ``[a, b]`` that are similar enough; most others already differ in too many bits to need their texts."""
         a, b = (traits.select(F.col("doc").alias(x), F.col("size").alias(f"size_{x}"), F.col("flips").alias(f"flips_{x}")) for x in "ab")
-        differ = _differing_bits(F.col("flips_a"), F.col("flips_b"))
-        pairs = pairs.join(a, "a").join(b, "b").where(near_size).where((100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+        pairs = pairs.join(a, "a").join(b, "b").where(near_size).where(near_bits).select("a", "b")
         a, b = (texts.select(F.col("doc").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         pairs.join(a, "a").join(b, "b").mapInPandas(_similar(words, percent), "a long, b long").write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    near_bits = (100 + percent) * _differing_bits(F.col("flips_a"), F.col("flips_b")) <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
     near_size = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
     links = verified(members.where("doc != lead").select(F.col("lead").alias("a"), F.col("doc").alias("b")).distinct(), "links")
     found = connected_components(links).withColumnsRenamed({"node": "doc"})
 
-    # Documents of a group that its lead didn't reach meet the others of the group.
+    # Documents of a group that its lead didn't reach meet the others of the group, where the
+    # same bits sort out those that only share a common passage.
     placed = members.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     leads = found.select(F.col("doc").alias("lead"), F.col("component").alias("main"))
-    placed = placed.join(leads, "lead", "left").withColumn("main", F.coalesce("main", "lead")).join(traits.select("doc", "size", "few"), "doc")
-    side = {x: [F.col("key"), *(F.col(c).alias(f"{c}_{x}") for c in ("doc", "component", "main", "size", "few"))] for x in "ab"}
-    apart = placed.where("component != main").select(side["a"]).join(placed.where("doc != lead").select(side["b"]), "key")
-    apart = apart.where("component_a != component_b and (component_b = main_b or doc_a < doc_b)").where(near_size)
-    apart = apart.where(f"{100 + percent} * bit_count(few_a ^ few_b) <= {100 - percent} * (size_a + size_b)")
+    placed = placed.join(leads, "lead", "left").withColumn("main", F.coalesce("main", "lead"))
+    placed.withColumn("open", F.max(F.col("component") != F.col("main")).over(Window.partitionBy("key"))).where("open and doc != lead").drop("open", "lead").write.parquet(f"{folder}/open")
+    placed = spark.read.parquet(f"{folder}/open").join(traits, "doc")
+    side = {x: [F.col("key"), *(F.col(c).alias(f"{c}_{x}") for c in ("doc", "component", "main", "size", "flips"))] for x in "ab"}
+    apart = placed.select(side["a"]).where("component_a != main_a").join(placed.select(side["b"]), "key")
+    apart = apart.where("component_a != component_b and (component_b = main_b or doc_a < doc_b)").where(near_size).where(near_bits)
     more = verified(apart.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct(), "more")
     found = connected_components(links.union(more)).withColumnsRenamed({"node": "lead"})
     return sets.join(found, "lead", "left").select(
