@@ -112,7 +112,8 @@ def mix_documents(
     spark = docs.sparkSession
     folder = fresh_folder(spark, "mixing")
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(source_col).alias("source"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sample = rows.where("length(text) between 1 and 50000").orderBy(F.xxhash64("doc"), "doc").select("text", "lang").limit(training_docs).toPandas()
+    chosen = rows.where("length(text) between 1 and 50000").select("doc").orderBy(F.xxhash64("doc"), "doc").limit(training_docs)
+    sample = join_bounded(rows, chosen.distinct(), ["doc"]).orderBy("doc").select("text", "lang").toPandas()
     model = Topics.fit(sample["text"], sample["lang"], topics)
     rows.mapInPandas(model.assign(), "doc long, source string, lang string, tokens long, topic int").withColumn("cell", F.to_json(F.struct("source", "lang", "topic"))).write.parquet(folder)
     counted = spark.read.parquet(folder).where("tokens > 0")
