@@ -78,7 +78,8 @@ def char_length(text: Column | str) -> Column:
 
 def json_quoted(text: Column | str) -> Column:
     """The string as a JSON string literal: quotes and backslashes escaped, non-ASCII kept."""
-    return F.regexp_extract(F.to_json(F.struct(_col(text).alias("k"))), '^\\{"k":(.*)\\}$', 1)
+    wrapped = F.to_json(F.struct(_col(text).alias("k")))  # {"k":"..."}
+    return F.substring(wrapped, F.lit(6), F.length(wrapped) - 6)
 
 
 def _col(c: Column | str) -> Column:

@@ -25,8 +25,6 @@ from tessella.session import checkpoint_root
 
 # Candidate tables up to this many rows are broadcast.
 MAX_CANDIDATE_ROWS = 250_000
-# Largest number of candidates for the full candidate-by-target grid.
-MAX_GRID_CANDIDATES = 100_000
 
 
 def distinct_targets(targets: DataFrame) -> DataFrame:
@@ -88,12 +86,6 @@ def match_counts(candidates: DataFrame, targets: DataFrame, max_candidate_rows:
         F.count_if(F.col("label") == F.col("c_label")).alias("matches"),
         F.count(F.lit(1)).alias("n_items"),
     )
-    n_candidates = candidates.select("candidate").distinct().count()
-    if n_candidates > MAX_GRID_CANDIDATES:
-        raise ValueError(
-            f"{n_candidates} candidates: the full grid would hold {n_candidates} rows per target; "
-            "score candidates with candidate_scores instead"
-        )
     names = distinct_candidates(candidates).agg(F.array_sort(F.collect_set("candidate")).alias("names"))
     grid = attach_global(t.select("target_id").distinct(), names).select("target_id", F.explode("names").alias("candidate"))
     return grid.join(counts, ["target_id", "candidate"], "left").select(

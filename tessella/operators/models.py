@@ -68,7 +68,16 @@ def _solver(width: int, rcond: float):
                 for j in range(i, width):
                     m[i, j] = m[j, i] = g[k]
                     k += 1
+            # Whether the columns are independent doesn't depend on their units, so it is judged at unit length.
+            size = np.sqrt(np.where(np.diag(m) > 0, np.diag(m), 1.0))
+            even = m / np.outer(size, size)
+            unit = np.linalg.eigvalsh(even)
             vals, vecs = np.linalg.eigh(m)
+            if unit.min() > rcond * unit.max():
+                weights.append((np.linalg.solve(even, np.asarray(b, dtype=float) / size) / size).tolist())
+                ranks.append(width)
+                conditions.append(float(np.sqrt(vals.max() / vals.min())) if vals.min() > 0 else None)
+                continue
             top = max(vals.max(), 0.0)
             keep = vals > rcond * top if top > 0 else np.zeros_like(vals, dtype=bool)
             inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T

@@ -7,9 +7,6 @@ header.
 
 from __future__ import annotations
 
-import datetime
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,27 +32,11 @@ def count_lines(df: DataFrame, key: str | Column, count: str | Column) -> DataFr
     return df.select(quoted.alias("key"), n.alias("count"), F.concat_ws("\t", quoted, n.cast("string")).alias("line"))
 
 
-def new_version(out_root: str) -> str:
-    """A new, sortable version folder ``<out_root>/v=<UTC time>-<random>`` for one run's output.
-
-    Jobs never delete earlier output: a rerun publishes a newer version, and
-    readers of ``out_root`` take the newest one (``latest_version``), so the new
-    output replaces the old for every reader. Removing old versions is left to
-    the folder's owner.
-    """
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{out_root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def latest_version(spark: SparkSession, out_root: str) -> DataFrame:
-    """The lines of the newest version under ``out_root`` (column ``value``)."""
-    lines = spark.read.option("basePath", out_root).text(out_root)
-    newest = lines.agg(F.max("v").alias("__newest"))
-    return lines.join(F.broadcast(newest), F.col("v") == F.col("__newest"), "left_semi").select("value")
-
+def write_count_file(df: DataFrame, out: str, key: str | Column, count: str | Column, single_file: bool = False) -> str:
+    """Write ``"key"<TAB>count`` lines, no header, to the new folder ``out``; returns ``out``.
 
-def write_count_file(df: DataFrame, out_root: str, key: str | Column, count: str | Column, single_file: bool = False) -> str:
-    """Write ``"key"<TAB>count`` lines, no header, as a new version under ``out_root``; returns its path.
+    An existing folder is an error: nothing that was there before is touched. To
+    replace old output, write the ``line`` column of :func:`count_lines` with the mode you want.
 
     ``single_file=True`` merges the output into one part file with lines in key
     order; it routes every row through one task, so use it for small results
@@ -67,6 +48,5 @@ def write_count_file(df: DataFrame, out_root: str, key: str | Column, count: str
     lines = staged.select(F.col("__k"), F.concat_ws("\t", quoted, F.col("__n").cast("string")).alias("value"))
     if single_file:
         lines = lines.repartition(1).sortWithinPartitions("__k")
-    path = new_version(out_root)
-    lines.select("value").write.text(path)
-    return path
+    lines.select("value").write.text(out)
+    return out

@@ -71,14 +71,15 @@ class DailyMerge:
         return self._read(part, schema).join(F.broadcast(self.commits()), ["attempt", DAY], "left_semi")
 
     def apply(self, lines: DataFrame, days: Sequence[datetime.date] | None = None) -> list[datetime.date]:
-        """Apply the given ingestion days (default: every day present) that are not committed yet.
+        """Apply the lines of the given ingestion days (default: every day present) that were not applied yet.
 
-        Returns the days committed by this call.
+        A day may arrive in several parts: only the ids of its lines tell what has been applied.
+        Returns the days that had new lines or were not committed before.
         """
         tagged = lines.withColumn(DAY, utc_day("ingested_at"))
         present = sorted(r[DAY] for r in tagged.select(DAY).distinct().collect() if r[DAY] is not None)
         committed = set(self.committed_days())
-        pending = [d for d in present if d not in committed and (days is None or d in days)]
+        pending = [d for d in present if days is None or d in days]
         if not pending:
             return []
         applied = self._committed("applied", "line_id bigint").select("line_id")
@@ -88,6 +89,10 @@ class DailyMerge:
         credited = fresh.groupBy(*carried).agg(F.min(DAY).alias(DAY))
         checkpoint_root(self.spark)
         credited = credited.checkpoint(eager=True)
+        changed = {r[DAY] for r in credited.select(DAY).distinct().collect()}
+        pending = [d for d in pending if d in changed or d not in committed]
+        if not pending:
+            return []
         attempt = uuid.uuid4().hex
         credited.select("line_id", DAY).write.partitionBy(DAY).parquet(
             f"{self.state}/applied/attempt={attempt}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def test_pair_job_writes_file(spark, edge, tmp_path):
     out = str(tmp_path / "top")
     got = jobs.run_pair_job(edge, out, rejects_path=str(tmp_path / "rej")).collect()
     assert [(r.pair, r.pair_count) for r in got] == [("c d", 3)]
-    written = [p for v in (tmp_path / "top").iterdir() for p in v.iterdir() if p.name.startswith("part-")]
+    written = [p for p in (tmp_path / "top").iterdir() if p.name.startswith("part-")]
     assert [line for p in written for line in p.read_text().splitlines()] == ['"c d"\t3']
     assert spark.read.parquet(str(tmp_path / "rej")).count() == 2
 
@@ -170,3 +171,15 @@ def test_distinct_pair_estimate_counts_every_basket(spark):
     df = spark.createDataFrame([(1, []), (2, ["a"]), (3, ["a", "b", "a"]), (4, ["b", "a"])], "line_id long, items array<string>")
     row = ops.distinct_pair_estimate(df).first()
     assert (row.n_baskets, row.n_occurrences, row.distinct_pairs_estimate) == (4, 4, 2.0)
+
+
+def test_pair_files_keep_unusual_characters(spark, tmp_path):
+    """Made-up items with line-separator characters, quotes and backslashes come back from both pair files."""
+    items = ["a\u0085b", "c\u2028d", "e\u2029f", 'g"h', "i\\j"]
+    rows = [(i, f"T1\t{item} z") for i, item in enumerate([*items, items[1]])]
+    lines = spark.createDataFrame(rows, "line_id long, value string")
+    top = jobs.run_pair_job(lines, str(tmp_path / "top")).collect()
+    assert [(r.pair, r.pair_count) for r in top] == [("c\u2028d z", 2)] or [(r.pair, r.pair_count) for r in top] == [("z c\u2028d", 2)]
+    counts = jobs.ops.pair_counts(jobs.ops.distinct_baskets(lines))
+    exported = jobs.export_pair_counts(counts, str(tmp_path / "all")).collect()
+    assert {json.loads(r.key) for r in exported} == {" ".join(sorted((item, "z"))) for item in items}
