@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessella.functions.text import is_blank, json_quoted, strip_whitespace
-from tessella.operators.joins import attach_global
+from tessella.operators.joins import attach_global, join_bounded
 from tessella.session import checkpoint_root
 
 SKIPPED, REJECTED, BASKET = "skipped", "rejected", "basket"
@@ -110,6 +110,31 @@ def pair_counts(baskets: DataFrame, items: str = "items", by: Sequence[str] = ()
     return pairs.groupBy(*by, "item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count"))
 
 
+def association_rules(baskets: DataFrame, items: str = "items") -> DataFrame:
+    """Support, confidence both ways and lift of every two different items that share a basket:
+    ``[item_a, item_b, n_both, n_a, n_b, support, confidence_ab, confidence_ba, lift]``.
+
+    An item repeated in a basket counts once; baskets without items don't count. An item's own baskets are
+    counted as its pair with itself, and all baskets by their first items, so one pass and one shuffle give every count.
+    """
+    sets = baskets.select(F.array_sort(F.array_distinct(items)).alias("items"))
+    first = sets.select("items", F.posexplode("items").alias("at", "item_a"))
+    both = first.select("at", "item_a", F.explode(F.slice("items", F.col("at") + 1, F.size("items") - F.col("at"))).alias("item_b"))
+    checkpoint_root(baskets.sparkSession)
+    counts = both.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_both"), F.count_if(F.col("at") == 0).alias("n_first")).checkpoint()
+    single = counts.where("item_a = item_b")
+    pairs = counts.where("item_a != item_b")
+    for side in "ab":
+        own = single.select(F.col("item_a").alias(f"item_{side}"), F.col("n_both").alias(f"n_{side}"))
+        pairs = join_bounded(pairs, own, [f"item_{side}"], materialise=False)
+    n_both, n_a, n_b, n = F.col("n_both"), F.col("n_a"), F.col("n_b"), F.col("n_baskets")
+    return attach_global(pairs, single.agg(F.sum("n_first").alias("n_baskets"))).select(
+        "item_a", "item_b", "n_both", "n_a", "n_b",
+        (n_both / n).alias("support"), (n_both / n_a).alias("confidence_ab"), (n_both / n_b).alias("confidence_ba"),
+        (n_both.cast("double") * n / (n_a.cast("double") * n_b)).alias("lift"),
+    )
+
+
 def top_pairs(counts: DataFrame, n: int) -> DataFrame:
     """The ``n`` most frequent pairs, count descending then the greater pair first: ``[rank, item_a, item_b, pair_count]``.
 

@@ -43,16 +43,3 @@ def attach_global(df: DataFrame, one_row: DataFrame) -> DataFrame:
     The one-row side is broadcast; its size is one row by construction.
     """
     return df.join(F.broadcast(one_row), how="inner")
-
-
-def dictionary_encode(df: DataFrame, column: str, id_col: str, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Give each distinct value of a string ``column`` a long ``id_col``; returns ``(df with id_col, dictionary)``.
-
-    Downstream shuffles keyed by the id carry 8 bytes instead of the string.
-    The dictionary (``[column, id_col]``) is materialised once in the shared
-    checkpoint folder, so the ids stay fixed when the plan is re-run, and it is
-    broadcast only below ``max_rows`` rows.
-    """
-    checkpoint_root(df.sparkSession)
-    dictionary = df.select(column).distinct().withColumn(id_col, F.monotonically_increasing_id()).checkpoint(eager=True)
-    return join_bounded(df, dictionary, [column], max_rows=max_rows, materialise=False), dictionary

@@ -157,10 +157,10 @@ def least_squares_errors(
     by: Sequence[str] = ("run_id",),
     label: str = "label",
 ) -> DataFrame:
-    """Fit on each group's training rows, score all its rows; ``[*by, n_train, n_test, train_error, test_error]``."""
-    # The rows feed both the fit and the scoring; materialise them once.
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    """Fit on each group's training rows, score all its rows; ``[*by, n_train, n_test, train_error, test_error]``.
+
+    ``rows`` is read twice, for the fit and for the scoring: pass a stored table, with features computed on the fly.
+    """
     models = fit_least_squares(rows.where("is_train"), label=label, by=by, width=width).select(*by, "weights")
     scored = score(join_models(rows, models, by), width=width)
     return error_rates(scored, by, label)
@@ -172,18 +172,21 @@ def classification_error(rows: DataFrame, models: DataFrame, by: Sequence[str],
     return scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(is_error(label=label).cast("double")).alias("error"))
 
 
-def least_squares_report(rows: DataFrame, width: int, by: Sequence[str] = ("run_id",), label: str = "label") -> DataFrame:
-    """Fit per group on training rows; unweighted means over groups with both kinds of rows:
-    ``[n_runs, mean_train_error, mean_test_error]``."""
-    errors = least_squares_errors(rows, width, by, label)
+def mean_errors(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Unweighted means over fitted groups with both kinds of rows: ``[*by, n_runs, mean_train_error, mean_test_error]``."""
     usable = errors.where((F.col("n_train") > 0) & (F.col("n_test") > 0))
-    return usable.agg(
+    return usable.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_runs"),
         F.avg("train_error").alias("mean_train_error"),
         F.avg("test_error").alias("mean_test_error"),
     )
 
 
+def least_squares_report(rows: DataFrame, width: int, by: Sequence[str] = ("run_id",), label: str = "label") -> DataFrame:
+    """Fit per group on training rows and average the groups' errors: ``[n_runs, mean_train_error, mean_test_error]``."""
+    return mean_errors(least_squares_errors(rows, width, by, label))
+
+
 def mean_weights(models: DataFrame, by: Sequence[str] = (), weights: str = "weights") -> DataFrame:
     """Position-wise unweighted mean of weight vectors: ``[*by, position, mean_weight, n_runs]``."""
     exploded = models.select(*by, F.posexplode(weights).alias("position", "w"))

@@ -142,6 +142,31 @@ def series_values(series: DataFrame) -> DataFrame:
     return series.select("experiment_id", stacked.alias("s")).select("s.series", "experiment_id", "s.value")
 
 
+def hoeffding_report(rates: DataFrame, margins_pct: Sequence[int], tosses: int, seed: int = 42) -> DataFrame:
+    """How often a series' coin lies further than a margin from one half:
+    ``[series, epsilon_pct, n_experiments, n_outside, outside_share, bound, holds]``.
+
+    ``bound`` is Hoeffding's ``2 exp(-2 epsilon² tosses)``. Rates are compared as fractions of whole
+    numbers, so a coin exactly on the margin isn't outside. The margins are exploded after the coins
+    have been picked: only three rows per experiment are multiplied.
+    """
+    coin = F.struct("n_heads", "n_tosses")
+    picked = rates.withColumn("__key", order_key(seed, "coin_id")).groupBy("experiment_id").agg(
+        F.min_by(coin, "coin_id").alias("first"),
+        F.min_by(coin, "rate").alias("min"),
+        F.min_by(coin, F.struct("__key", "coin_id")).alias("random"),
+    )
+    series = F.explode(F.array(*[F.struct(F.lit(name).alias("series"), F.col(name).alias("coin")) for name in SERIES]))
+    margins = F.explode(F.array(*map(F.lit, margins_pct))).alias("epsilon_pct")
+    rows = picked.select(series.alias("s")).select("s.series", "s.coin.*", margins)
+    outside = F.abs(100 * F.col("n_heads") - 50 * F.col("n_tosses")) > F.col("epsilon_pct") * F.col("n_tosses")
+    counted = rows.groupBy("series", "epsilon_pct").agg(F.count(F.lit(1)).alias("n_experiments"), F.count_if(outside).alias("n_outside"))
+    share, epsilon = F.col("n_outside") / F.col("n_experiments"), F.col("epsilon_pct") / 100
+    return counted.withColumns({"outside_share": share, "bound": 2 * F.exp(-2 * epsilon * epsilon * tosses)}).withColumn(
+        "holds", F.col("outside_share") <= F.col("bound")
+    )
+
+
 def moments(values: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """``[*by, n, mean, std]`` with the population standard deviation (divide by n)."""
     return values.groupBy(*by).agg(

@@ -166,6 +166,25 @@ FROM lowest
 """
 
 
+def hoeffding_bound_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rate series, how often a coin strays from one half by more than each margin, next to the Hoeffding
+    bound for ten tosses of a fair coin. The lowest rate breaks the bound, because that coin was picked for its result."""
+    return ops.hoeffding_report(_rates(spark, base_dir), margins_pct=(5, 15, 25, 35, 45), tosses=10, seed=SEED)
+
+
+HOEFFDING_BOUND_REPORT_SQL = _RATES_CTE + """,
+picked AS (SELECT 'first' AS series, n_heads, n_tosses FROM s JOIN r ON r.coin_id = s.first_coin_id UNION ALL
+           SELECT 'random', n_heads, n_tosses FROM s JOIN r ON r.coin_id = s.random_coin_id UNION ALL
+           SELECT 'min', arg_min(n_heads, rate), arg_min(n_tosses, rate) FROM r GROUP BY experiment_id),
+o AS (SELECT series, CAST(e AS INTEGER) AS epsilon_pct, CAST(count(*) AS BIGINT) AS n_experiments,
+             CAST(count(*) FILTER (WHERE abs(100 * n_heads - 50 * n_tosses) > e * n_tosses) AS BIGINT) AS n_outside
+      FROM picked CROSS JOIN (VALUES (5), (15), (25), (35), (45)) AS margins(e) GROUP BY ALL)
+SELECT series, epsilon_pct, n_experiments, n_outside, n_outside / n_experiments AS outside_share,
+       2 * exp(-20 * pow(epsilon_pct / 100.0, 2)) AS bound, n_outside / n_experiments <= 2 * exp(-20 * pow(epsilon_pct / 100.0, 2)) AS holds
+FROM o
+"""
+
+
 def approx_rate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per experiment, median and 90th percentile of coin rates from a quantile sketch."""
     return ops.approx_quantiles(_rates(spark, base_dir), ["experiment_id"])

@@ -10,19 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessella.functions.linalg import QUADRATIC_FEATURE_NAMES
+from tessella.functions.linalg import QUADRATIC_FEATURE_NAMES, dot, sign
 from tessella.operators import features as fea
 from tessella.operators import models as mod
+from tessella.operators.joins import attach_global
 from tessella.session import checkpoint_root, fresh_folder
 from tessella.sources.tables import read_table
 
 LINEAR_EXPERIMENTS = ("line_10", "line_100")
 LINE_REPORT_EXPERIMENTS = ("line_10", "line_100", "line_big")
 RADIAL_EXPERIMENT = "radial_1000"
+# The published hypothesis for circle-labelled points, in the order of the quadratic features.
+PUBLISHED_WEIGHTS = (-1.0, -0.05, 0.08, 0.13, 1.5, 1.5)
 
 
 def _points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,15 +210,20 @@ def least_squares_condition_report(spark: SparkSession, base_dir: str) -> DataFr
     )
 
 
-def run_errors(points: DataFrame, kind: str = "raw", label: str = "label") -> DataFrame:
-    """Per run with a clean training row: ``[run_id, n_train, n_test, train_error, test_error]``."""
-    rows = _clean_with(points, kind)
-    return mod.least_squares_errors(rows, fea.FEATURE_WIDTH[kind], by=["run_id"], label=label)
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows``, stored in the shared checkpoint folder because both the fit and the scoring read them."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def run_errors(clean: DataFrame, kind: str = "raw") -> DataFrame:
+    """Per run with a training row, from stored clean points: ``[run_id, n_train, n_test, train_error, test_error]``."""
+    return mod.least_squares_errors(fea.with_features(clean, kind), fea.FEATURE_WIDTH[kind], by=["run_id"])
 
 
 def least_squares_errors_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: least-squares fit on clean training rows, with training and held-out error shares."""
-    errors = run_errors(_points(spark, base_dir), "raw")
+    errors = run_errors(_stored(fea.clean_points(_points(spark, base_dir))), "raw")
     runs = _runs(spark, base_dir).select("run_id", "experiment")
     return errors.join(runs, "run_id", "left").select(
         "run_id", "experiment", "n_train", "n_test", "train_error", "test_error"
@@ -245,42 +253,30 @@ def mean_model_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return mod.mean_weights(models.join(runs, "run_id"), by=["experiment"])
 
 
-def _report(errors: DataFrame, by: Sequence[str]) -> DataFrame:
-    usable = errors.where((F.col("n_train") > 0) & (F.col("n_test") > 0))
-    return usable.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_runs"),
-        F.avg("train_error").alias("mean_train_error"),
-        F.avg("test_error").alias("mean_test_error"),
-    )
-
-
 def least_squares_experiment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per linear experiment: mean per-run training and held-out error of least squares."""
     runs = _runs(spark, base_dir)
     points = points_of(_points(spark, base_dir), runs, LINE_REPORT_EXPERIMENTS)
-    errors = run_errors(points, "raw").join(runs.select("run_id", "experiment"), "run_id")
-    return _report(errors, ["experiment"]).select("experiment", "n_runs", "mean_train_error", "mean_test_error")
+    errors = run_errors(_stored(fea.clean_points(points)), "raw").join(runs.select("run_id", "experiment"), "run_id")
+    return mod.mean_errors(errors, ["experiment"])
 
 
 def least_squares_report_by_feature_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per experiment and feature set (raw, quadratic): mean per-run training and held-out error."""
     runs = _runs(spark, base_dir).select("run_id", "experiment")
-    points = _points(spark, base_dir).join(runs.select("run_id"), "run_id", "left_semi")
-    parts = []
-    for kind in ("raw", "quadratic"):
-        errors = run_errors(points, kind).join(runs, "run_id").withColumn("feature_set", F.lit(kind))
-        parts.append(_report(errors, ["experiment", "feature_set"]))
-    return parts[0].unionByName(parts[1]).select("experiment", "feature_set", "n_runs", "mean_train_error", "mean_test_error")
+    clean = _stored(fea.clean_points(_points(spark, base_dir).join(runs.select("run_id"), "run_id", "left_semi")))
+    raw, quadratic = (run_errors(clean, kind).withColumn("feature_set", F.lit(kind)) for kind in ("raw", "quadratic"))
+    return mod.mean_errors(raw.unionByName(quadratic).join(runs, "run_id"), ["experiment", "feature_set"])
+
+
+def _radial_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean points of the circle-labelled runs, stored."""
+    return _stored(fea.clean_points(points_of(_points(spark, base_dir), _runs(spark, base_dir), [RADIAL_EXPERIMENT])))
 
 
 def _radial_report(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
-    points = points_of(_points(spark, base_dir), _runs(spark, base_dir), [RADIAL_EXPERIMENT])
-    usable = run_errors(points, kind).where((F.col("n_train") > 0) & (F.col("n_test") > 0))
-    return usable.agg(
-        F.count(F.lit(1)).alias("n_runs"),
-        F.avg("train_error").alias("mean_train_error"),
-        F.avg("test_error").alias("mean_test_error"),
-    )
+    rows = fea.with_features(_radial_points(spark, base_dir), kind)
+    return mod.least_squares_report(rows, fea.FEATURE_WIDTH[kind])
 
 
 def radial_raw_least_squares_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,32 +299,49 @@ def radial_quadratic_mean_weights(spark: SparkSession, base_dir: str) -> DataFra
 
 def pooled_quadratic_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """One quadratic least-squares model over all radial runs' clean training rows, with pooled errors."""
-    points = points_of(_points(spark, base_dir), _runs(spark, base_dir), [RADIAL_EXPERIMENT])
-    rows = _clean_with(points, "quadratic").withColumn("pool", F.lit(0))
-    # The rows feed both the fit and the scoring; materialise them once.
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
-    models = mod.fit_least_squares(rows.where("is_train"), by=["pool"], width=6).select("pool", "weights")
-    scored = mod.score(rows.join(F.broadcast(models), "pool"), width=6)
-    err = mod.is_error().cast("double")
-    return scored.groupBy("pool").agg(
-        F.first("weights").alias("weights"),
-        F.count_if(F.col("is_train")).alias("n_train"),
-        F.count_if(~F.col("is_train")).alias("n_test"),
-        F.avg(F.when(F.col("is_train"), err)).alias("train_error"),
-        F.avg(F.when(~F.col("is_train"), err)).alias("test_error"),
-    ).drop("pool")
+    rows = fea.with_features(_radial_points(spark, base_dir), "quadratic").withColumn("pool", F.lit(0))
+    models = _stored(mod.fit_least_squares(rows.where("is_train"), by=["pool"], width=6).select("pool", "weights"))
+    errors = mod.error_rates(mod.score(attach_global(rows.drop("pool"), models), width=6), by=["pool"])
+    return attach_global(errors.drop("pool"), models).select("weights", "n_train", "n_test", "train_error", "test_error")
+
+
+def _scored_circle_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out points of the circle-labelled runs with the ``prediction`` of their run's quadratic fit."""
+    rows = fea.with_features(_radial_points(spark, base_dir), "quadratic")
+    models = mod.fit_least_squares(rows.where("is_train"), width=6)
+    return mod.predict(rows.where("not is_train"), models, ["run_id"], width=6)
+
+
+def _share(condition: Column) -> Column:
+    return F.avg(condition.cast("double"))
+
+
+def label_noise_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per circle-labelled run, the held-out error split into the model's own (against the noiseless circle) and
+    the labels' noise, and the error that both predict together if they are independent."""
+    rows = fea.radial_labels(_scored_circle_tests(spark, base_dir))
+    circle, given, guess = F.col("radial_label"), F.col("label"), F.col("prediction")
+    shares = rows.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_test"), _share(guess != circle).alias("model_error"), _share(given == circle).alias("label_accuracy"), _share(guess != given).alias("observed_error")
+    )
+    model, right = F.col("model_error"), F.col("label_accuracy")
+    return shares.select("run_id", "n_test", "model_error", "label_accuracy", (model * right + (1 - model) * (1 - right)).alias("expected_error"), "observed_error")
+
+
+def published_hypothesis_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per circle-labelled run, how the published quadratic hypothesis and the run's own fit do on held-out
+    points, and how often they agree."""
+    published = sign(dot(F.array(*map(F.lit, PUBLISHED_WEIGHTS)), "features", 6))
+    rows = _scored_circle_tests(spark, base_dir).withColumn("published", published)
+    return rows.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_test"), _share(F.col("published") == F.col("prediction")).alias("agreement"),
+        _share(F.col("published") != F.col("label")).alias("published_error"), _share(mod.is_error()).alias("fitted_error"),
+    )
 
 
 def built_noisy_radial_quadratic_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relabel radial runs by the circle with exact 10% noise, fit quadratic least squares, report errors."""
     points = points_of(_points(spark, base_dir), _runs(spark, base_dir), [RADIAL_EXPERIMENT])
     built = fea.noisy_radial_labels(points, threshold=0.6, seed=42, one_in=10)
-    rows = fea.with_features(built.withColumn("built_label", F.col("noisy_label").cast("double")), "quadratic")
-    errors = mod.least_squares_errors(rows, 6, by=["run_id"], label="built_label")
-    usable = errors.where((F.col("n_train") > 0) & (F.col("n_test") > 0))
-    return usable.agg(
-        F.count(F.lit(1)).alias("n_runs"),
-        F.avg("train_error").alias("mean_train_error"),
-        F.avg("test_error").alias("mean_test_error"),
-    )
+    rows = fea.with_features(_stored(built.withColumn("built_label", F.col("noisy_label").cast("double"))), "quadratic")
+    return mod.least_squares_report(rows, 6, label="built_label")

@@ -103,6 +103,7 @@ def test_pairs_match_brute_force(spark, edge):
         "rejected_transaction_lines",
         "basket_item_pairs",
         "pair_counts",
+        "pair_association_rules",
         "top_pairs",
         "top_pair_per_file",
         "daily_top_pair",

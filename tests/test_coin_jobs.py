@@ -65,6 +65,7 @@ def test_random_pick_ignores_partitioning(spark, mid_dir):
     "name",
     [
         "coin_heads_rates",
+        "hoeffding_bound_report",
         "first_coin_rate",
         "min_coin_rate",
         "random_coin_rate",

@@ -90,6 +90,21 @@ def test_mean_weights_and_pooled_model(spark, mid_dir, runs):
     assert abs(pooled.train_error - tr) < 1e-9 and abs(pooled.test_error - te) < 1e-9
 
 
+def test_circle_reports(spark, mid_dir, runs):
+    noise = {r.run_id: r for r in point_jobs.label_noise_error_report(spark, mid_dir).collect()}
+    check = {r.run_id: r for r in point_jobs.published_hypothesis_check(spark, mid_dir).collect()}
+    radial = {k: v["rows"] for k, v in runs.items() if v["experiment"] == "radial_1000" and {r[4] for r in v["rows"]} == {True, False}}
+    assert radial and set(noise) == set(check) == set(radial)
+    for run, rows in radial.items():
+        w, held = _fit(rows, "quadratic"), [r for r in rows if not r[4]]
+        z, y = np.array([_features("quadratic", r[1], r[2]) for r in held]), np.array([r[3] for r in held])
+        own, circle = np.sign(z @ w), np.sign(z[:, 4] + z[:, 5] - 0.6)
+        published = np.sign(z @ [-1, -0.05, 0.08, 0.13, 1.5, 1.5])
+        model, right = np.mean(own != circle), np.mean(y == circle)
+        assert np.allclose(noise[run][1:], [len(held), model, right, model * right + (1 - model) * (1 - right), np.mean(own != y)])
+        assert np.allclose(check[run][1:], [len(held), np.mean(published == own), np.mean(published != y), np.mean(own != y)])
+
+
 def _perceptron(rows, w, seed=42, max_epochs=1000):
     w, total = list(w), 0
     for e in range(max_epochs):
@@ -116,6 +131,52 @@ def test_perceptron_fits_equal_serial_restatement(spark, mid_dir, runs):
         assert got[run].weights == w and got[run].n_updates == n and got[run].n_epochs == e and got[run].converged == c
 
 
+def _linear(runs):
+    return {k: v for k, v in runs.items() if v["experiment"] in ("line_10", "line_100") and any(r[4] for r in v["rows"])}
+
+
+def _train(rows):
+    return [(pid, [1.0, x1, x2], int(y)) for pid, x1, x2, y, tr in rows if tr]
+
+
+def test_perceptron_report_and_disagreement(spark, mid_dir, runs):
+    fits = {run: _perceptron(_train(v["rows"]), [0.0, 0.0, 0.0]) for run, v in _linear(runs).items()}
+    report = {r.experiment: r for r in perceptron_jobs.perceptron_experiment_report(spark, mid_dir).collect()}
+    per_exp = {}
+    for run, (w, n, _, converged) in fits.items():
+        if (error := _errors(runs[run]["rows"], w, "raw")[1]) is not None:
+            per_exp.setdefault(runs[run]["experiment"], []).append((n, error, converged))
+    assert set(report) == set(per_exp)
+    for exp, rows in per_exp.items():
+        assert np.allclose(report[exp][1:], [len(rows), *np.mean([r[:2] for r in rows], axis=0), sum(r[2] for r in rows)])
+
+    con = duck(mid_dir)
+    targets = dict(con.execute(point_jobs.TARGET_LINE_WEIGHTS_SQL.replace("run_id, experiment, ", "run_id, ")).fetchall())
+    held = con.execute("SELECT DISTINCT run_id, point_id, x1, x2 FROM labeled_points WHERE NOT is_train AND x1 IS NOT NULL AND x2 IS NOT NULL AND NOT isnan(x1) AND NOT isnan(x2)").fetchall()
+    got = {r.run_id: r for r in perceptron_jobs.perceptron_disagreement_per_run(spark, mid_dir).collect()}
+    assert set(got) == set(fits) & set(targets)
+    for run in got:
+        z = np.array([[1.0, x1, x2] for r, _, x1, x2 in held if r == run])
+        apart = np.mean(np.sign(z @ fits[run][0]) != np.sign(z @ targets[run])) if len(z) else None
+        assert got[run].n_test == len(z) and got[run].disagreement == pytest.approx(apart)
+
+
+def test_warm_starts(spark, mid_dir, runs):
+    got = {r.run_id: r for r in perceptron_jobs.perceptron_refine_per_run(spark, mid_dir).collect()}
+    assert set(got) == set(_linear(runs))
+    per_exp = {}
+    for run, v in _linear(runs).items():
+        assert np.allclose(got[run].start_weights, _fit(v["rows"], "raw"), atol=1e-9)
+        w, n, _, converged = _perceptron(_train(v["rows"]), got[run].start_weights)
+        assert (got[run].weights, got[run].n_updates, got[run].converged) == (w, n, converged)
+        per_exp.setdefault(v["experiment"], []).append((n, converged))
+    report = {r.experiment: r for r in perceptron_jobs.warm_start_perceptron_report(spark, mid_dir).collect()}
+    assert set(report) == set(per_exp)
+    for exp, rows in per_exp.items():
+        updates = [n for n, _ in rows]
+        assert np.allclose(report[exp][1:], [len(rows), np.mean(updates), updates.count(0), sum(c for _, c in rows)])
+
+
 def test_condition_numbers(spark, mid_dir, runs):
     got = {r.run_id: r for r in point_jobs.least_squares_condition_report(spark, mid_dir).collect()}
     for run, v in runs.items():
