@@ -22,7 +22,7 @@ Scale notes
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -328,6 +328,27 @@ def perceptron_report(
     )
 
 
+def perceptron_block_pass(w: np.ndarray, z: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, int]:
+    """The same epoch as :func:`perceptron_pass` over rows already in order, for many rows with few mistakes.
+
+    Blocks of rows are scored at once up to the next mistake; they grow while there is none.
+    """
+    updates, at, size = 0, 0, 32
+    while at < len(y):
+        block = z[at : at + size]
+        scores = w[0] * block[:, 0]
+        for i in range(1, len(w)):
+            scores = scores + w[i] * block[:, i]
+        wrong = np.sign(scores) != y[at : at + size]
+        if wrong.any():
+            at += int(wrong.argmax())
+            w = w + y[at] * z[at]
+            updates, at, size = updates + 1, at + 1, 32
+        else:
+            at, size = at + size, 2 * size
+    return w, updates
+
+
 def fit_perceptron_sharded(
     df: DataFrame,
     shards: int,
@@ -336,47 +357,53 @@ def fit_perceptron_sharded(
     id_col: str = "point_id",
     start: list[float] | None = None,
     seed: int = 42,
-    max_epochs: int = 100,
+    max_epochs: int = 1000,
     width: int = 3,
+    passes: int = 1,
 ) -> dict:
     """Perceptron for one table too large for a task, by iterative parameter mixing.
 
     Rows are hash-sharded by id and written to the shared checkpoint folder once.
-    Every epoch all shards start from the same weights, make one pass in their
-    own hash order (``seed:epoch:id``), and the new weights are the mean of the
+    Every epoch all shards start from the same weights, make up to ``passes`` passes in their
+    own hash order (``seed:pass:id``) until one has no mistake, and the new weights are the mean of the
     shard results (McDonald, Hall and Mann, 2010). Training stops after an epoch
-    in which no shard updates. With one shard this is exactly the serial fit.
+    in which no shard updates. With one shard the weights and updates are exactly those of the serial fit.
+    More passes need fewer epochs, each of which is a Spark job. A shard must fit in a task.
     Only the weight vector (d numbers) travels between the driver and tasks.
     """
     checkpoint_root(df.sparkSession)
     sharded = (
         df.select(F.col(id_col).alias("id"), F.col(features).alias("z"), F.col(label).cast("int").alias("y"))
-        .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-        .repartition(shards, "shard")
+        .repartitionById(shards, F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
         .checkpoint(eager=True)
     )
     w = list(start) if start else [0.0] * width
     total, epochs, converged = 0, 0, False
     for epoch in range(max_epochs):
-        w_now, e = list(w), epoch
+        w_now, first = list(w), epoch * passes
 
-        def one_pass(pdf: pd.DataFrame) -> pd.DataFrame:
+        def local_passes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            parts = [b for b in batches if len(b)]
+            if not parts:
+                return
+            pdf = pd.concat(parts)
             ids = [int(i) for i in pdf["id"]]
-            z = [list(map(float, row)) for row in pdf["z"]]
-            y = [int(v) for v in pdf["y"]]
-            w_new, updates = perceptron_pass(w_now, z, y, _epoch_order(ids, seed, e))
-            return pd.DataFrame({"weights": [w_new], "updates": [updates]})
-
-        results = sharded.groupBy("shard").applyInPandas(one_pass, "weights array<double>, updates long")
-        agg = results.agg(
-            F.array(*[F.avg(F.col("weights").getItem(i)) for i in range(width)]).alias("w"),
-            F.sum("updates").alias("updates"),
-        ).collect()[0]
-        epochs = epoch + 1
-        updates = int(agg["updates"] or 0)
+            z, y = np.array(pdf["z"].tolist(), np.float64), pdf["y"].to_numpy()
+            w_new, made = np.array(w_now, np.float64), 0
+            for number in range(first, first + passes):
+                order = _epoch_order(ids, seed, number)
+                w_new, updates = perceptron_block_pass(w_new, z[order], y[order])
+                made += updates
+                if not updates:
+                    break
+            yield pd.DataFrame({"weights": [w_new.tolist()], "updates": [made]})
+
+        # One row per shard, in the shards' order, so that the mean is the same in every run.
+        results = sharded.mapInPandas(local_passes, "weights array<double>, updates long").collect()
+        epochs, updates = epoch + 1, sum(r["updates"] for r in results)
         total += updates
         if updates == 0:
             converged = True
             break
-        w = [float(v) for v in agg["w"]]
+        w = np.mean([r["weights"] for r in results], axis=0).tolist()
     return {"weights": w, "n_updates": total, "n_epochs": epochs, "converged": converged, "n_shards": shards}
