@@ -59,7 +59,7 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the passages of several lines that an earlier document has."""
+    """Every document without the long stretches and the passages of several lines that an earlier document has."""
     return line_dedup.drop_repeated_passages(_read(spark, base_dir, "documents"))
 
 
