@@ -26,8 +26,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: st
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of near duplicates, the one with the smallest id stays."""
-    others = set_join.link_components(docs).where("doc_id != component_id").select("doc_id").distinct()
+    """Of documents that share 80 % of their five-word shingles, the one with the smallest id stays."""
+    others = set_join.link_components(docs, words=5, percent=80).where("doc_id != component_id").select("doc_id").distinct()
     return join_bounded(docs, others, ["doc_id"], "left_anti").select(docs.columns)
 
 
