@@ -20,7 +20,7 @@ from tessella.operators.joins import join_bounded
 from tessella.session import fresh_folder
 
 _TREE = "parents array<int>, labels array<string>, slots array<int>, hashes array<long>"
-_PARSED = f"page_id long, url string, host string, {_TREE}, sizes array<int>, main array<boolean>, nodes array<int>, texts array<string>"
+_PARSED = f"page_id long, url string, host string, {_TREE}, main array<boolean>, nodes array<int>, texts array<string>"
 #: Larger trees don't serve as references, and more hosts are joined by a shuffle; both bound what is sent to every task.
 REFERENCE_NODES, REFERENCE_HOSTS = 300, 5000
 
@@ -35,7 +35,7 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     slots.setdefault(node, []).append(text)
                 hashes = [int.from_bytes(hashlib.blake2b("\n".join(t).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for t in slots.values()]
                 rows.append((
-                    r.page_id, r.url, r.host, page.parents, page.labels, list(slots), hashes, [sum(map(len, t)) for t in slots.values()],
+                    r.page_id, r.url, r.host, page.parents, page.labels, list(slots), hashes,
                     [page.main[n] for n, _ in page.blocks], [n for n, _ in page.blocks], [t for _, t in page.blocks],
                 ))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PARSED.split(", ")])
@@ -55,7 +55,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         votes: dict[tuple, list[int]] = {}
         for r in batch.itertuples():
             place, same = _same_slots(r)
-            if 2 * sum(size for n, size in zip(r.slots, r.sizes) if n in same) > sum(r.sizes):
+            if len(same) == len(r.slots) == len(r.ref_slots):
                 continue  # a copy of the reference says nothing about the template
             for node, slot in place.items():
                 votes.setdefault((r.host, slot), [0, 0])[node in same] += 1
@@ -78,8 +78,8 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def main_text(pages: DataFrame, least_pages: int = 3, constant_share: float = 0.9) -> DataFrame:
     """``[page_id, url, text]``: the article of every row of ``[page_id, url, html]``.
 
-    A slot is template if at least ``least_pages`` pages have it whose text mostly differs from
-    the reference's, and ``constant_share`` of them have the reference's text there. Where a page has an
+    A slot is template if at least ``least_pages`` pages have it that aren't exact copies of
+    the reference, and ``constant_share`` of them have the reference's text there. Where a page has an
     article or main element, only text in it counts. Blocks are joined by a space. Null and empty pages give an
     empty text; pages without an address have no host and no template; repeated rows are repeated. An
     empty table gives an empty result.
@@ -94,7 +94,7 @@ def main_text(pages: DataFrame, least_pages: int = 3, constant_share: float = 0.
     fit = parsed.where(f"host is not null and size(parents) <= {REFERENCE_NODES} and size(slots) > 0")
     lead = fit.groupBy("host").agg(F.min("page_id").alias("page_id")).select("page_id")
     reference = join_bounded(fit, lead, ["page_id"]).select("host", *(F.col(c).alias(f"ref_{c}") for c in ("parents", "labels", "slots", "hashes"))).dropDuplicates(["host"])
-    trees = parsed.select("host", "parents", "labels", "slots", "hashes", "sizes")
+    trees = parsed.select("host", "parents", "labels", "slots", "hashes")
     votes = join_bounded(trees, reference, ["host"], max_rows=REFERENCE_HOSTS).mapInPandas(_compare, "host string, slot int, other long, same long")
     votes = votes.groupBy("host", "slot").agg(F.sum("other").alias("other"), F.sum("same").alias("same"))
     template = votes.where((F.col("same") + F.col("other") >= least_pages) & (F.col("same") >= constant_share * (F.col("same") + F.col("other"))))

@@ -46,6 +46,12 @@ def test_odd_pages(spark):
     assert extraction.main_text(spark.createDataFrame([], PAGES)).collect() == []
 
 
+def test_template_longer_than_the_articles(spark):
+    page = "<body><div class=top><p>{0}</p></div><div class=text><p>Story {1}</p></div></body>"
+    rows = [(i, "http://site.example/a", page.format("Welcome to our site. " * 20, i)) for i in range(8)]
+    assert {r.page_id: r.text for r in extraction.main_text(spark.createDataFrame(rows, PAGES)).collect()} == {i: f"Story {i}" for i in range(8)}
+
+
 def test_alignment_keeps_order():
     one, other = Page("<div><h1>a</h1><p>b</p><ul><li>c</ul></div>"), Page("<div><p>x</p><table><tr><td>y</table><ul><li>z</ul></div>")
     place = {one.labels[a]: other.labels[b] for a, b in align(one.parents, one.labels, other.parents, other.labels).items()}
