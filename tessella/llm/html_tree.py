@@ -17,12 +17,26 @@ HIDDEN_WORDS = frozenset(
     "footer gdpr login menu modal nav navbar navigation newsletter notice notices popup promo related replies search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Beside one of those words in a name, such as no-comments, these say how a page is laid out.
+STATE_WORDS = frozenset("has is layout no not template with without".split())
+#: How surely an element is hidden: by a part of a name, which a main or article element inside it disproves, or by all else.
+DOUBTFUL, SURE = 1, 2
 #: An open element of the first kind ends where one of the others opens; a paragraph ends at any block.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _ATTRIBUTE = re.compile(r"""(?i)\b(class|id|role|hidden|lang)\b(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 
 
+def hidden_by_name(names: str, words: frozenset[str]) -> int:
+    """Whether a class, id or role is one of ``words``, or has one as a part."""
+    level = 0
+    for name in names.split():
+        parts = set(re.split("[^a-z]+", name)) - {""}
+        if not words.isdisjoint(parts) and STATE_WORDS.isdisjoint(parts):
+            level = max(level, SURE if len(parts) == 1 else DOUBTFUL)
+    return level
+
+
 class Page:
     """Nodes by number (``parents``, ``labels``, ``main``) and the text ``blocks`` in page order, as ``(node, text)``.
 
@@ -33,7 +47,7 @@ class Page:
     def __init__(self, source: str) -> None:
         self.parents, self.labels, self.main, self.blocks, self.lang = [-1], [""], [False], [], None
         self._last: dict[int, int] = {}
-        self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, node, hidden
+        self._open: list[tuple[str, int, int]] = [("", 0, 0)]  # name, node, hidden
         self._text: list[str] = []
         at = 0
         while at < len(source):
@@ -89,11 +103,17 @@ class Page:
             if self._open[at][0] == "p" or name in CLOSED_BY.get(self._open[at][0], ()):
                 del self._open[at:]
         _, node, hidden = self._open[-1]
-        words = set(re.split("[^a-z]+", " ".join(found.get(x, "") for x in ("class", "id", "role"))))
-        hidden = hidden or name in HIDDEN or "hidden" in found or not HIDDEN_WORDS.isdisjoint(words) or not self.main[node] and (name == "header" or "header" in words)
+        main = name in MAIN or "main" in found.get("role", "").split()
+        if name in HIDDEN or "hidden" in found or name == "header" and not self.main[node]:
+            hidden = SURE
+        elif main or name in ("html", "body"):
+            hidden = SURE * (hidden == SURE)
+        elif found and hidden != SURE:
+            names = " ".join(found.get(x, "") for x in ("class", "id", "role"))
+            hidden = max(hidden, hidden_by_name(names, HIDDEN_WORDS if self.main[node] else HIDDEN_WORDS | {"header"}))
         if name not in INLINE and not hidden:
             label = re.sub("[0-9]+", "0", f"{name}.{found.get('class', '')}")
-            node = self._node(node, label, self.main[node] or name in MAIN or "main" in found.get("role", ""))
+            node = self._node(node, label, self.main[node] or main)
         self._open.append((name, node, hidden))
 
     def _node(self, parent: int, label: str, main: bool) -> int:

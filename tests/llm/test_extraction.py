@@ -46,6 +46,14 @@ def test_odd_pages(spark):
     assert extraction.main_text(spark.createDataFrame([], PAGES)).collect() == []
 
 
+def test_names_that_describe_a_page_hide_nothing():
+    cases = {
+        "<body class='has-sidebar sticky-header'><p>a</p><div class=sidebar>no</div>": "a", "<article class='post no-comments'>a<div id=comments><article>no</article></div></article>": "a",
+        "<div class='sidebar-right'><main class=search>a</main>no</div>": "a", "<div class='with-sidebar'>a</div><div class='left-sidebar'>no</div>": "a", "<nav><article>no</article></nav>a": "a",
+    }
+    assert [" ".join(t for _, t in Page(h).blocks) for h in cases] == list(cases.values())
+
+
 def test_template_longer_than_the_articles(spark):
     page = "<body><div class=top><p>{0}</p></div><div class=text><p>Story {1}</p></div></body>"
     rows = [(i, "http://site.example/a", page.format("Welcome to our site. " * 20, i)) for i in range(8)]
