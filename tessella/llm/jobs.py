@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import extraction, language, line_dedup, mixing, phrase_index, pii, quality, secret_scan, set_join, spans, warc
+from tessella.llm import bpe, extraction, language, line_dedup, mixing, phrase_index, pii, quality, secret_scan, set_join, spans, warc
 from tessella.session import fresh_folder
 from tessella.sources.tables import table_path
 
@@ -81,3 +83,12 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Half of all tokens, drawn so that rare sources, languages and topics weigh more than they do in the table."""
     return mixing.mix_documents(_read(spark, base_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digests of every document's tokens, and of the text that they decode to."""
+    encoder = bpe.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = _read(spark, base_dir, "documents").select("doc_id", bpe.token_ids("text", encoder).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2(bpe.text_of_ids("ids", encoder), 256).alias("decoded_sha256")
+    )
