@@ -25,10 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Pieces of text of at most this length are remembered within a task, and at most so many of them.
-REMEMBERED_CHARS, REMEMBERED_PIECES = 40, 400_000
-#: Texts are cut here first: no word and no special token holds these characters.
-_PIECES = re.compile(r"[^\t-\r ]+")
+#: Words of at most this length are remembered within a task, and at most so many of them.
+REMEMBERED_CHARS, REMEMBERED_WORDS = 40, 300_000
 #: A word's last symbol is this much above the same symbol elsewhere.
 WORD_END = 0x10000
 
@@ -80,6 +78,10 @@ class Automaton:
             # In a run of equal tokens the first two join: x may follow xx, but xx may not follow x. So xx is out of the one run and still in the other.
             cuts[i] = free_ending[x], ending[x] + 1, free_starting[y], self.starting[y] + 1
             free_starting[x] = self.starting[len(symbols) + i] + 1
+        # How far a token may reach that starts with these three symbols; saves most of the vain look-ups in path().
+        self.reach: dict[str, int] = {}
+        for token in tokens:
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
         self.width = len(tokens) + 1  # so that the ranges of two states never touch
         self._store(cuts, np.argsort(np.array(ending, np.int64)))
         for token in sorted(tokens, key=len):
@@ -109,16 +111,16 @@ class Automaton:
         one path, so a place from which none leads on is never tried again. A word
         without any path, such as one with a character that is no symbol, gives an empty list.
         """
-        size, longest, states = len(word), self.longest, self.states
+        size, states, reach, follows = len(word), self.states, self.reach, self.follows
         found, begins, begin, dead = [], [], 0, set()
-        end = min(size if whole else size - 1, longest)
+        end = min(size if whole else size - 1, reach.get(word[:3], 2))
         while begin < size:
             while end > begin:
                 token = states.get(word[begin:end])
-                if token is not None and end not in dead and (not found or self.follows(found[-1], token)):
+                if token is not None and end not in dead and (not found or follows(found[-1], token)):
                     found.append(token)
                     begins.append(begin)
-                    begin, end = end, min(size, end + longest)
+                    begin, end = end, min(size, end + reach.get(word[end : end + 3], 2))
                     break
                 end -= 1
             else:
@@ -131,20 +133,17 @@ class Automaton:
 
 
 class _Known(dict):
-    """What was worked out for a key before; grows to a bounded number of keys."""
+    """What was worked out for a key before; starts afresh when it holds too many."""
 
     def __init__(self, work: Callable[[str], list[int]]) -> None:
         self.work = work
 
-    def keep(self, key: str, value: list[int]) -> None:
+    def __missing__(self, key: str) -> list[int]:
+        value = self.work(key)
         if len(key) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED_PIECES:
+            if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[key] = value
-
-    def __missing__(self, key: str) -> list[int]:
-        value = self.work(key)
-        self.keep(key, value)
         return value
 
     def __reduce__(self):
@@ -168,6 +167,10 @@ class WordEncoder:
         odd += [k for k in ("decoder", "post_processor") if rules.get(k)]
         if model["type"] != "BPE" or odd or [s["type"] for s in steps] != ["Split", "ByteLevel"] or steps[0]["behavior"] != "Removed" or steps[1]["use_regex"]:
             raise ValueError(f"{path} isn't a merge list over words without white space")
+        changes = (rules["normalizer"] or {}).get("normalizers", [])
+        if any(c["type"] not in ("NFC", "Lowercase") and (c["type"], c.get("pattern"), c.get("content")) != ("Replace", {"Regex": r"\s+"}, " ") for c in changes):
+            raise ValueError(f"{path} changes texts in an unknown way")
+        self.lower = any(c["type"] == "Lowercase" for c in changes)
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.words = regex.compile(steps[0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
@@ -179,35 +182,43 @@ class WordEncoder:
         symbols = list(spelled.values())
         for x, y in merges:
             spelled[x + y] = spelled[x] + spelled[y]
+        # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, as the characters from 256 on.
+        others = iter(range(256, 512))
+        self.symbols = [chr(b) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else chr(next(others)) for b in range(256)]
         self.word_end = WORD_END if model.get("end_of_word_suffix") else 0
         self.automaton = Automaton(symbols, [(spelled[x], spelled[y]) for x, y in merges])
         self.ids = [ids[label] for label in spelled]
-        self.labels = {number: label for label, number in ids.items()} | {number: label for label, number in self.special.items()}
-        self.known_words, self.known_pieces = _Known(self.encode_word), _Known(self.encode_piece)
+        self.labels = [label for _, label in sorted((number, label) for label, number in (ids | self.special).items())]
+        if sorted({*ids.values(), *self.special.values()}) != list(range(len(self.labels))):
+            raise ValueError(f"{path} leaves out numbers")
+        self.known_symbols, self.known_latin = _Known(self.encode_symbols), _Known(self.encode_latin)
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_symbols(self, word: str) -> list[int]:
         """The ids of one word, written in byte symbols."""
         return [self.ids[t] for t in self.automaton.path(word[:-1] + chr(ord(word[-1]) + self.word_end))]
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """The ids of a text without ASCII white space."""
-        found = []
-        for part in self.cut.split(piece):
-            if part in self.special:
-                found.append(self.special[part])
-            elif part:
-                for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)):
-                    found += self.known_words[word]
-        return found
+    def encode_latin(self, word: str) -> list[int]:
+        """The ids of one word of Latin-1 characters."""
+        return self.encode_symbols(word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode()]))
+
+    def _ids(self, text: str) -> Iterable[list[int]]:
+        """The ids of each word of a text without special tokens."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return [self.known_symbols[word] for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
+        # These characters are composed already and lower-cased one by one, so Python's own functions do here, in a fifth of the time.
+        return map(self.known_latin.__getitem__, self.words.findall(text.lower() if self.lower else text))
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of a text; a missing text is empty."""
-        pieces, known = _PIECES.findall(text or ""), self.known_pieces
-        # Printable ASCII is its own byte symbols. New pieces of that kind go through the normaliser together, which takes far less time.
-        new = [p for p in {*pieces} if p not in known and p.isascii() and p.isprintable() and not self.cut.search(p)]
-        for piece, plain in zip(new, self.normalizer.normalize_str(" ".join(new)).split(" ")):
-            known.keep(piece, [*chain.from_iterable(map(self.known_words.__getitem__, self.words.findall(plain)))])
-        return [*chain.from_iterable(map(known.__getitem__, pieces))]
+        text, found = text or "", []
+        for part in self.cut.split(text) if any(s in text for s in self.special) else [text]:
+            if part in self.special:
+                found.append(self.special[part])
+            else:
+                found += chain.from_iterable(self._ids(part))
+        return found
 
     def decode(self, ids: Iterable[int]) -> str:
         """The labels of all arcs, joined by spaces."""
@@ -226,11 +237,6 @@ def token_ids(text: Column | str, encoder: WordEncoder) -> Column:
 
 
 def text_of_ids(ids: Column | str, encoder: WordEncoder) -> Column:
-    """The decoded text of each ``array<int>``; null and empty arrays give an empty text, unknown ids an error."""
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for arrays in batches:
-            yield pd.Series(["" if a is None else encoder.decode(a.tolist()) for a in arrays], dtype=object)
-
-    return decode(ids)
+    """The labels of each ``array<int>``, joined by spaces; null and empty arrays give an empty text, unknown ids an error."""
+    labels = F.split(F.lit(" ".join(encoder.labels)), " ")  # folded to a constant when the query is planned
+    return F.coalesce(F.array_join(F.transform(ids, lambda i: labels[i]), " "), F.lit(""))
