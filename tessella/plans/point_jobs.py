@@ -18,6 +18,7 @@ from tessella.functions.linalg import QUADRATIC_FEATURE_NAMES, dot, sign
 from tessella.operators import features as fea
 from tessella.operators import models as mod
 from tessella.operators.joins import attach_global
+from tessella.operators.separation import separability
 from tessella.session import checkpoint_root, fresh_folder
 from tessella.sources.tables import read_table
 
@@ -339,6 +340,12 @@ def published_hypothesis_check(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def separability_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every run whether a line separates its training points, so whether a perceptron can ever finish on it."""
+    clean = _stored(fea.clean_points(_points(spark, base_dir)).where("is_train").select("run_id", "point_id", "x1", "x2", "label"))
+    return separability(clean)
+
+
 def built_noisy_radial_quadratic_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relabel radial runs by the circle with exact 10% noise, fit quadratic least squares, report errors."""
     points = points_of(_points(spark, base_dir), _runs(spark, base_dir), [RADIAL_EXPERIMENT])
