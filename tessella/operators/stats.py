@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessella.functions.keys import order_key
@@ -142,6 +142,30 @@ def series_values(series: DataFrame) -> DataFrame:
     return series.select("experiment_id", stacked.alias("s")).select("s.series", "experiment_id", "s.value")
 
 
+def poisson_weight(key: Column) -> Column:
+    """A whole number with a Poisson(1) distribution, drawn by the first 32 bits of a hex key."""
+    uniform = F.conv(F.substring(key, 1, 8), 16, 10).cast("double") / 2**32
+    # Beyond 12 the distribution function is 1 at this resolution.
+    reached = [sum(1 / math.factorial(j) for j in range(k + 1)) / math.e for k in range(13)]
+    return sum((F.when(uniform >= at, 1).otherwise(0) for at in reached[1:]), F.when(uniform >= reached[0], 1).otherwise(0))
+
+
+def bootstrap_means(values: DataFrame, unit: str, by: str, value: str, resamples: int = 1000, percent: float = 95, seed: int = 42) -> DataFrame:
+    """``[by, n, mean, low, high]``: each group's mean over its units and the bootstrap interval that holds ``percent`` of the resampled means.
+
+    ``values`` has one row per group and unit. A resample counts each unit as often as a hash of its id says, so one pass over
+    the units serves all resamples, and any partitioning gives the same ones. Those that count nothing are left out.
+    """
+    drawn = values.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1)))).withColumn("weight", poisson_weight(order_key(seed, "resample", unit)))
+    means = drawn.groupBy(by, "resample").agg((F.sum(F.col("weight") * F.col(value)) / F.nullif(F.sum("weight"), F.lit(0))).alias("m"))
+    # One number per resample meets in a row, whatever the number of units.
+    spread = means.where("m is not null").groupBy(by).agg(F.array_sort(F.collect_list("m")).alias("means"))
+    tail = (100 - percent) / 200
+    at = lambda share: F.col("means")[F.greatest(F.ceil(F.round(F.size("means") * share, 6)) - 1, F.lit(0)).cast("int")]
+    whole = values.groupBy(by).agg(F.count("*").alias("n"), F.avg(value).alias("mean"))
+    return whole.join(spread, by, "left").select(by, "n", "mean", at(tail).alias("low"), at(1 - tail).alias("high"))
+
+
 def hoeffding_report(rates: DataFrame, margins_pct: Sequence[int], tosses: int, seed: int = 42) -> DataFrame:
     """How often a series' coin lies further than a margin from one half:
     ``[series, epsilon_pct, n_experiments, n_outside, outside_share, bound, holds]``.

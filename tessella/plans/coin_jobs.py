@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.operators import stats as ops
+from tessella.operators.running import strongest_change
 from tessella.session import checkpoint_root, fresh_folder
 from tessella.sources.tables import read_table
 
@@ -243,3 +244,26 @@ COIN_FLIP_EXPERIMENT_SQL = _RATES_CTE + """
 SELECT series, CAST(count(*) AS BIGINT) AS n_experiments, avg(value) AS mean_rate, stddev_pop(value) AS std_rate
 FROM v GROUP BY series
 """
+
+
+def toss_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment, the toss after which the heads rate changes most."""
+    tosses = ops.distinct_tosses(_tosses(spark, base_dir)).where("heads is not null")
+    return strongest_change(tosses, ["experiment_id"], ["coin_id", "toss_no"], F.col("heads")).withColumnRenamed("n", "n_tosses")
+
+
+TOSS_DRIFT_REPORT_SQL = """
+WITH d AS (SELECT coin_id, toss_no, any_value(experiment_id) AS experiment_id, any_value(heads) AS heads FROM coin_tosses GROUP BY coin_id, toss_no),
+r AS (SELECT *, row_number() OVER w AS k, count(*) FILTER (WHERE heads) OVER w AS h,
+             count(*) OVER (PARTITION BY experiment_id) AS n, count(*) FILTER (WHERE heads) OVER (PARTITION BY experiment_id) AS hh
+      FROM d WHERE heads IS NOT NULL WINDOW w AS (PARTITION BY experiment_id ORDER BY coin_id, toss_no ROWS UNBOUNDED PRECEDING))
+SELECT experiment_id, n AS n_tosses, coin_id, toss_no, h / k AS rate_before, (hh - h) / (n - k) AS rate_after,
+       CASE WHEN hh IN (0, n) THEN 0.0 ELSE abs(h - k * hh / n) / sqrt(hh * (n - hh) / n) END AS strength
+FROM r WHERE k < n QUALIFY row_number() OVER (PARTITION BY experiment_id ORDER BY abs(n * h - k * hh) DESC, k) = 1
+"""
+
+
+def coin_rate_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """95 % bootstrap intervals around the mean first, lowest and hash-chosen coin rates."""
+    values = ops.series_values(_series(spark, base_dir))
+    return ops.bootstrap_means(values, "experiment_id", "series", "value", seed=SEED).withColumnRenamed("n", "n_experiments").withColumnRenamed("mean", "mean_rate").withColumnsRenamed({"low": "rate_low", "high": "rate_high"})
