@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessella.operators.joins import join_bounded
+
 #: Frame types, as little-endian numbers: a frame of data, the dictionary's frame, and any frame to skip.
 FRAME, DICTIONARY_FRAME, SKIPPABLE = 0xFD2FB528, 0x184D2A5D, range(0x184D2A50, 0x184D2A60)
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0)
@@ -109,8 +111,11 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     """
     payload = F.coalesce("html", F.lit(""))
     described = pages.withColumns({"payload_bytes": F.octet_length(payload).cast("long"), "payload_digest": F.sha2(payload, 256)})
-    first = described.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return described.join(first, "payload_digest", "left").withColumn("refers_to", F.expr("if(first < page_id, first, null)")).drop("first")
+    # Revisits are found from ids and digests alone, so that the payloads are not moved for it.
+    ids = described.where(F.col("payload_bytes") >= least_bytes).select("page_id", "payload_digest")
+    first = ids.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = ids.join(first, "payload_digest").where("refers_to < page_id").distinct()
+    return join_bounded(described, revisits, ["page_id", "payload_digest"], "left")
 
 
 def write_archives(pages: DataFrame, path: str, dictionary: bytes = b"", archive_bytes: int = 64 << 20) -> None:
