@@ -150,6 +150,24 @@ class _Known(dict):
         return _Known, (self.work,)
 
 
+class _WordCoder:
+    """Encodes single words. Remembered words refer to this alone, so that all memory is free once a task has ended."""
+
+    def __init__(self, automaton: Automaton, ids: list[int], word_end: int) -> None:
+        self.automaton, self.ids, self.word_end = automaton, ids, word_end
+        # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, as the characters from 256 on.
+        others = iter(range(256, 512))
+        self.symbols = [chr(b) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else chr(next(others)) for b in range(256)]
+
+    def encode_symbols(self, word: str) -> list[int]:
+        """The ids of one word, written in byte symbols."""
+        return [self.ids[t] for t in self.automaton.path(word[:-1] + chr(ord(word[-1]) + self.word_end))]
+
+    def encode_latin(self, word: str) -> list[int]:
+        """The ids of one word of Latin-1 characters."""
+        return self.encode_symbols(word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode()]))
+
+
 class WordEncoder:
     """Encodes and decodes texts by the rules of a tokenizer file.
 
@@ -182,24 +200,12 @@ class WordEncoder:
         symbols = list(spelled.values())
         for x, y in merges:
             spelled[x + y] = spelled[x] + spelled[y]
-        # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, as the characters from 256 on.
-        others = iter(range(256, 512))
-        self.symbols = [chr(b) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else chr(next(others)) for b in range(256)]
-        self.word_end = WORD_END if model.get("end_of_word_suffix") else 0
-        self.automaton = Automaton(symbols, [(spelled[x], spelled[y]) for x, y in merges])
-        self.ids = [ids[label] for label in spelled]
+        word_end = WORD_END if model.get("end_of_word_suffix") else 0
+        coder = _WordCoder(Automaton(symbols, [(spelled[x], spelled[y]) for x, y in merges]), [ids[label] for label in spelled], word_end)
+        self.known_symbols, self.known_latin = _Known(coder.encode_symbols), _Known(coder.encode_latin)
         self.labels = [label for _, label in sorted((number, label) for label, number in (ids | self.special).items())]
         if sorted({*ids.values(), *self.special.values()}) != list(range(len(self.labels))):
             raise ValueError(f"{path} leaves out numbers")
-        self.known_symbols, self.known_latin = _Known(self.encode_symbols), _Known(self.encode_latin)
-
-    def encode_symbols(self, word: str) -> list[int]:
-        """The ids of one word, written in byte symbols."""
-        return [self.ids[t] for t in self.automaton.path(word[:-1] + chr(ord(word[-1]) + self.word_end))]
-
-    def encode_latin(self, word: str) -> list[int]:
-        """The ids of one word of Latin-1 characters."""
-        return self.encode_symbols(word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode()]))
 
     def _ids(self, text: str) -> Iterable[list[int]]:
         """The ids of each word of a text without special tokens."""
