@@ -16,7 +16,6 @@ import re
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -135,10 +134,10 @@ class Automaton:
 class _Known(dict):
     """What was worked out for a key before; starts afresh when it holds too many."""
 
-    def __init__(self, work: Callable[[str], list[int]]) -> None:
+    def __init__(self, work: Callable[[str], bytes]) -> None:
         self.work = work
 
-    def __missing__(self, key: str) -> list[int]:
+    def __missing__(self, key: str) -> bytes:
         value = self.work(key)
         if len(key) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED_WORDS:
@@ -151,7 +150,7 @@ class _Known(dict):
 
 
 class _WordCoder:
-    """Encodes single words. Remembered words refer to this alone, so that all memory is free once a task has ended."""
+    """Encodes single words, as packed 32-bit ids. Remembered words refer to this alone, so that all memory is free once a task has ended."""
 
     def __init__(self, automaton: Automaton, ids: list[int], word_end: int) -> None:
         self.automaton, self.ids, self.word_end = automaton, ids, word_end
@@ -159,11 +158,11 @@ class _WordCoder:
         others = iter(range(256, 512))
         self.symbols = [chr(b) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else chr(next(others)) for b in range(256)]
 
-    def encode_symbols(self, word: str) -> list[int]:
+    def encode_symbols(self, word: str) -> bytes:
         """The ids of one word, written in byte symbols."""
-        return [self.ids[t] for t in self.automaton.path(word[:-1] + chr(ord(word[-1]) + self.word_end))]
+        return array("i", [self.ids[t] for t in self.automaton.path(word[:-1] + chr(ord(word[-1]) + self.word_end))]).tobytes()
 
-    def encode_latin(self, word: str) -> list[int]:
+    def encode_latin(self, word: str) -> bytes:
         """The ids of one word of Latin-1 characters."""
         return self.encode_symbols(word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode()]))
 
@@ -207,8 +206,8 @@ class WordEncoder:
         if sorted({*ids.values(), *self.special.values()}) != list(range(len(self.labels))):
             raise ValueError(f"{path} leaves out numbers")
 
-    def _ids(self, text: str) -> Iterable[list[int]]:
-        """The ids of each word of a text without special tokens."""
+    def _packed(self, text: str) -> Iterable[bytes]:
+        """The packed ids of each word of a text without special tokens."""
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
@@ -216,15 +215,12 @@ class WordEncoder:
         # These characters are composed already and lower-cased one by one, so Python's own functions do here, in a fifth of the time.
         return map(self.known_latin.__getitem__, self.words.findall(text.lower() if self.lower else text))
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; a missing text is empty."""
         text, found = text or "", []
         for part in self.cut.split(text) if any(s in text for s in self.special) else [text]:
-            if part in self.special:
-                found.append(self.special[part])
-            else:
-                found += chain.from_iterable(self._ids(part))
-        return found
+            found.append(array("i", [self.special[part]]).tobytes() if part in self.special else b"".join(self._packed(part)))
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The labels of all arcs, joined by spaces."""
@@ -237,7 +233,9 @@ def token_ids(text: Column | str, encoder: WordEncoder) -> Column:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([np.array(encoder.encode(t), np.int32) for t in texts], dtype=object)
+            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+        encoder.known_latin.clear()  # the worker may hold on to the encoder until its next task has loaded another
+        encoder.known_symbols.clear()
 
     return encode(text)
 

@@ -70,7 +70,7 @@ def test_awkward_texts_equal_the_library(encoder, library):
     texts += ["".join(rng.choices("aabcdehilnorst'", k=rng.randint(1, 40))) for _ in range(2000)]
     texts += ["".join(chr(rng.choice([rng.randrange(1, 0x2FFF), rng.randrange(0x1F000, 0x1FFFF)])) for _ in range(30)) for _ in range(1000)]
     for text in texts:
-        ids = encoder.encode(text)
+        ids = encoder.encode(text).tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids, text[:80]
         assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
