@@ -349,6 +349,20 @@ def perceptron_block_pass(w: np.ndarray, z: np.ndarray, y: np.ndarray) -> tuple[
     return w, updates
 
 
+def _blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in blocks of ``size``; only the last may be smaller."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            rows = pd.concat(held)
+            whole = len(rows) - len(rows) % size
+            yield from (rows[at : at + size] for at in range(0, whole, size))
+            held = [rows[whole:]]
+    if any(map(len, held)):
+        yield pd.concat(held)
+
+
 def fit_perceptron_sharded(
     df: DataFrame,
     shards: int,
@@ -360,21 +374,24 @@ def fit_perceptron_sharded(
     max_epochs: int = 1000,
     width: int = 3,
     passes: int = 1,
+    block_rows: int = 100_000,
 ) -> dict:
     """Perceptron for one table too large for a task, by iterative parameter mixing.
 
     Rows are hash-sharded by id and written to the shared checkpoint folder once.
-    Every epoch all shards start from the same weights, make up to ``passes`` passes in their
-    own hash order (``seed:pass:id``) until one has no mistake, and the new weights are the mean of the
-    shard results (McDonald, Hall and Mann, 2010). Training stops after an epoch
-    in which no shard updates. With one shard the weights and updates are exactly those of the serial fit.
-    More passes need fewer epochs, each of which is a Spark job. A shard must fit in a task.
+    Every epoch all shards start from the same weights and train on one block of ``block_rows`` rows after
+    another: up to ``passes`` passes in their own hash order (``seed:pass:id``), until one has no mistake.
+    The new weights are the mean of the shard results (McDonald, Hall and Mann, 2010). Training stops after an epoch
+    in which no shard updates. With one shard of one block the weights and updates are exactly those of the serial fit.
+    More passes need fewer epochs, each of which is a Spark job. A task holds one block, however large its shard is;
+    the model depends on ``shards`` and ``block_rows``, not on the machines.
     Only the weight vector (d numbers) travels between the driver and tasks.
     """
     checkpoint_root(df.sparkSession)
     sharded = (
         df.select(F.col(id_col).alias("id"), F.col(features).alias("z"), F.col(label).cast("int").alias("y"))
         .repartitionById(shards, F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+        .sortWithinPartitions(F.xxhash64("id", F.lit(seed)), "id")  # the same blocks in every run
         .checkpoint(eager=True)
     )
     w = list(start) if start else [0.0] * width
@@ -383,20 +400,18 @@ def fit_perceptron_sharded(
         w_now, first = list(w), epoch * passes
 
         def local_passes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            parts = [b for b in batches if len(b)]
-            if not parts:
-                return
-            pdf = pd.concat(parts)
-            ids = [int(i) for i in pdf["id"]]
-            z, y = np.array(pdf["z"].tolist(), np.float64), pdf["y"].to_numpy()
-            w_new, made = np.array(w_now, np.float64), 0
-            for number in range(first, first + passes):
-                order = _epoch_order(ids, seed, number)
-                w_new, updates = perceptron_block_pass(w_new, z[order], y[order])
-                made += updates
-                if not updates:
-                    break
-            yield pd.DataFrame({"weights": [w_new.tolist()], "updates": [made]})
+            w_new, made, seen = np.array(w_now, np.float64), 0, False
+            for block in _blocks(batches, block_rows):
+                ids, seen = [int(i) for i in block["id"]], True
+                z, y = np.array(block["z"].tolist(), np.float64), block["y"].to_numpy()
+                for number in range(first, first + passes):
+                    order = _epoch_order(ids, seed, number)
+                    w_new, updates = perceptron_block_pass(w_new, z[order], y[order])
+                    made += updates
+                    if not updates:
+                        break
+            if seen:
+                yield pd.DataFrame({"weights": [w_new.tolist()], "updates": [made]})
 
         # One row per shard, in the shards' order, so that the mean is the same in every run.
         results = sharded.mapInPandas(local_passes, "weights array<double>, updates long").collect()

@@ -23,7 +23,7 @@ def agreement_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def agreement_tally(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per candidate, how many targets it matches on exactly k items."""
-    return ops.agreement_tally(ops.match_counts(*_inputs(spark, base_dir)))
+    return ops.agreement_tally(*_inputs(spark, base_dir))
 
 
 def hypothesis_agreement_report(spark: SparkSession, base_dir: str) -> DataFrame:

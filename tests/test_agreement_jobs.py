@@ -27,7 +27,7 @@ def test_all_eight_targets_score_twelve(spark):
     c, t = _frames(spark, list(itertools.product((0, 1), repeat=3)))
     scores = {r.candidate: r.score for r in ops.candidate_scores(c, t).collect()}
     assert scores == {"a": 12, "b": 12, "c": 12, "d": 12}
-    tally = {(r.candidate, r.matches): r.n_targets for r in ops.agreement_tally(ops.match_counts(c, t)).collect()}
+    tally = {(r.candidate, r.matches): r.n_targets for r in ops.agreement_tally(c, t).collect()}
     assert [tally[("a", k)] for k in (3, 2, 1, 0)] == [1, 3, 3, 1]
     best = ops.best_candidates(ops.candidate_scores(c, t)).collect()
     assert len(best) == 4 and all(r.n_tied == 4 for r in best)
