@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
-The pages of a host come from one template. Each page's tree is aligned with that
-of one reference page of its host. Slots whose text stays the same on nearly
+The pages of a host come from one template or a few. Each page's tree is aligned with that
+of a reference page with the same layout. Slots whose text stays the same on nearly
 all pages belong to the template; slots whose text varies are content. Menus, adverts,
 forms and the like vary too, and go by what their elements say they are.
 """
@@ -20,9 +20,27 @@ from tessella.operators.joins import join_bounded
 from tessella.session import fresh_folder
 
 _TREE = "parents array<int>, labels array<string>, slots array<int>, hashes array<long>"
-_PARSED = f"page_id long, url string, host string, {_TREE}, main array<boolean>, nodes array<int>, texts array<string>"
-#: Larger trees don't serve as references, and more hosts are joined by a shuffle; both bound what is sent to every task.
-REFERENCE_NODES, REFERENCE_HOSTS = 300, 5000
+_PARSED = f"page_id long, url string, host string, layout long, {_TREE}, main array<boolean>, nodes array<int>, texts array<string>"
+#: Reference trees are sent to every task up to this many bytes, and joined by a shuffle above.
+BROADCAST_BYTES = 64 << 20
+#: A layout with fewer pages is compared with the most frequent one of its host.
+LAYOUT_PAGES = 10
+
+
+def _number(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _layout(page: Page) -> int:
+    """A number for the set of a page's outermost elements."""
+    outer, names = {0}, set()
+    for node, (parent, label) in enumerate(zip(page.parents, page.labels)):
+        if parent in outer:
+            if label.split(".")[0] in ("html", "body"):
+                outer.add(node)
+            else:
+                names.add(label)
+    return _number("\n".join(sorted(names)))
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -33,9 +51,9 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 page, slots = Page(r.html or ""), {}
                 for node, text in page.blocks:
                     slots.setdefault(node, []).append(text)
-                hashes = [int.from_bytes(hashlib.blake2b("\n".join(t).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for t in slots.values()]
+                hashes = [_number("\n".join(t)) for t in slots.values()]
                 rows.append((
-                    r.page_id, r.url, r.host, page.parents, page.labels, list(slots), hashes,
+                    r.page_id, r.url, r.host, _layout(page), page.parents, page.labels, list(slots), hashes,
                     [page.main[n] for n, _ in page.blocks], [n for n, _ in page.blocks], [t for _, t in page.blocks],
                 ))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PARSED.split(", ")])
@@ -58,8 +76,8 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(same) == len(r.slots) == len(r.ref_slots):
                 continue  # a copy of the reference says nothing about the template
             for node, slot in place.items():
-                votes.setdefault((r.host, slot), [0, 0])[node in same] += 1
-        yield pd.DataFrame([(*k, *v) for k, v in votes.items()], columns=["host", "slot", "other", "same"])
+                votes.setdefault((r.host, r.layout, slot), [0, 0])[node in same] += 1
+        yield pd.DataFrame([(*k, *v) for k, v in votes.items()], columns=["host", "layout", "slot", "other", "same"])
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,10 +86,14 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for r in batch.itertuples():
             template: set[int] = set()
             if r.template is not None:
-                place, same = _same_slots(r)
-                template = {n for n in same if place[n] in set(r.template)}
-            named = any(r.main)
-            out.append(" ".join(t for n, t, main in zip(r.nodes, r.texts, r.main) if main >= named and n not in template))
+                (place, same), slots = _same_slots(r), set(r.template)
+                template = {n for n in same if place[n] in slots}
+            named = [t for t, main in zip(r.texts, r.main) if main]
+            other = [t for n, t, main in zip(r.nodes, r.texts, r.main) if not main and n not in template]
+            if sum(map(len, named)) > sum(map(len, other)):
+                out.append(" ".join(named))
+            else:
+                out.append(" ".join(t for n, t in zip(r.nodes, r.texts) if n not in template))
         yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": out})
 
 
@@ -79,8 +101,8 @@ def main_text(pages: DataFrame, least_pages: int = 3, constant_share: float = 0.
     """``[page_id, url, text]``: the article of every row of ``[page_id, url, html]``.
 
     A slot is template if at least ``least_pages`` pages have it that aren't exact copies of
-    the reference, and ``constant_share`` of them have the reference's text there. Where a page has an
-    article or main element, only text in it counts. Blocks are joined by a space. Null and empty pages give an
+    the reference, and ``constant_share`` of them have the reference's text there. Article and main elements
+    that hold most of a page's text outside the template are the article, with all that stands in them. Blocks are joined by a space. Null and empty pages give an
     empty text; pages without an address have no host and no template; repeated rows are repeated. An
     empty table gives an empty result.
     """
@@ -91,12 +113,27 @@ def main_text(pages: DataFrame, least_pages: int = 3, constant_share: float = 0.
     rows.mapInPandas(_parse, _PARSED).write.parquet(folder)
     parsed = spark.read.parquet(folder)
 
-    fit = parsed.where(f"host is not null and size(parents) <= {REFERENCE_NODES} and size(slots) > 0")
-    lead = fit.groupBy("host").agg(F.min("page_id").alias("page_id")).select("page_id")
-    reference = join_bounded(fit, lead, ["page_id"]).select("host", *(F.col(c).alias(f"ref_{c}") for c in ("parents", "labels", "slots", "hashes"))).dropDuplicates(["host"])
-    trees = parsed.select("host", "parents", "labels", "slots", "hashes")
-    votes = join_bounded(trees, reference, ["host"], max_rows=REFERENCE_HOSTS).mapInPandas(_compare, "host string, slot int, other long, same long")
-    votes = votes.groupBy("host", "slot").agg(F.sum("other").alias("other"), F.sum("same").alias("same"))
+    # Each layout's reference is its first page; rare layouts take that of the host's most frequent one.
+    fit = parsed.where("host is not null and size(slots) > 0")
+    layouts = fit.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("n"), F.min("page_id").alias("lead")).checkpoint()
+    usual = layouts.groupBy("host").agg(F.max(F.struct("n", "layout")).alias("usual"))
+    own = F.when(F.col("n") >= LAYOUT_PAGES, F.col("layout")).otherwise(F.col("usual.layout"))
+    layouts = layouts.join(usual, "host").select("host", "layout", "lead", own.alias("template_layout")).checkpoint()
+    trees = (F.col(c).alias(f"ref_{c}") for c in ("parents", "labels", "slots", "hashes"))
+    leads = layouts.where("layout = template_layout").select("host", "layout", F.col("lead").alias("page_id"))
+    reference = join_bounded(fit, leads, ["host", "layout", "page_id"]).select("host", "layout", *trees).dropDuplicates(["host", "layout"])
+    pages_of = join_bounded(parsed, layouts.drop("lead"), ["host", "layout"], "left").drop("layout").withColumnRenamed("template_layout", "layout")
+
+    votes = _join_trees(pages_of.select("host", "layout", "parents", "labels", "slots", "hashes"), reference, "inner")
+    votes = votes.mapInPandas(_compare, "host string, layout long, slot int, other long, same long")
+    votes = votes.groupBy("host", "layout", "slot").agg(F.sum("other").alias("other"), F.sum("same").alias("same"))
     template = votes.where((F.col("same") + F.col("other") >= least_pages) & (F.col("same") >= constant_share * (F.col("same") + F.col("other"))))
-    wrappers = reference.join(template.groupBy("host").agg(F.collect_list("slot").alias("template")), "host")
-    return join_bounded(parsed, wrappers, ["host"], "left", max_rows=REFERENCE_HOSTS).mapInPandas(_extract, "page_id long, url string, text string")
+    wrappers = reference.join(template.groupBy("host", "layout").agg(F.collect_list("slot").alias("template")), ["host", "layout"])
+    return _join_trees(pages_of, wrappers, "left").mapInPandas(_extract, "page_id long, url string, text string")
+
+
+def _join_trees(pages: DataFrame, trees: DataFrame, how: str) -> DataFrame:
+    """Give each page its reference; the references are measured before they are sent to all tasks."""
+    trees = trees.checkpoint()
+    size = trees.agg(F.sum(F.length(F.array_join("ref_labels", "")) + 40 * F.size("ref_labels"))).first()[0] or 0
+    return pages.join(F.broadcast(trees) if size <= BROADCAST_BYTES else trees, ["host", "layout"], how)

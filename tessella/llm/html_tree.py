@@ -24,6 +24,8 @@ DOUBTFUL, SURE = 1, 2
 #: An open element of the first kind ends where one of the others opens; a paragraph ends at any block.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+#: The same where a quote stays open up to the end of the page: the tag ends at the next sign.
+_BROKEN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _ATTRIBUTE = re.compile(r"""(?i)\b(class|id|role|hidden|lang)\b(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 
 
@@ -47,14 +49,19 @@ class Page:
     def __init__(self, source: str) -> None:
         self.parents, self.labels, self.main, self.blocks, self.lang = [-1], [""], [False], [], None
         self._last: dict[int, int] = {}
-        self._open: list[tuple[str, int, int]] = [("", 0, 0)]  # name, node, hidden
+        self._open: list[tuple[str | None, int, int, int]] = [("", 0, 0, 0)]  # name (none once ended), node, hidden, place of the innermost block
+        self._places: dict[str, list[int]] = {}  # of the open elements, by name
         self._text: list[str] = []
-        at = 0
+        at, tags, last_end = 0, _TAG, source.rfind(">")
         while at < len(source):
             mark = source.find("<", at)
             mark = mark if mark >= 0 else len(source)
             self._add(source[at:mark])
-            if tag := _TAG.match(source, mark):
+            tag = tags.match(source, mark) if mark < last_end else None
+            if not tag and tags is _TAG and mark < last_end and re.match("</?[a-zA-Z]", source[mark : mark + 3]):
+                tags = _BROKEN_TAG  # searching the rest of the page again at every tag would take too long
+                tag = tags.match(source, mark)
+            if tag:
                 at, name = tag.end(), tag[2].lower()
                 if tag[1]:
                     self._end(name)
@@ -85,13 +92,22 @@ class Page:
             self.blocks.append((self._open[-1][1], joined))
         self._text.clear()
 
+    def _close(self, size: int) -> None:
+        """End all elements from this place on, and those below that ended before."""
+        while len(self._open) > size or self._open[-1][0] is None:
+            if (name := self._open.pop()[0]) is not None:
+                self._places[name].pop()
+
     def _end(self, name: str) -> None:
-        at = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == name), 0)
-        if name in INLINE:
-            del self._open[at : at + bool(at)]
-        else:
+        places = self._places.get(name)
+        if name not in INLINE:
             self._flush()
-            del self._open[at or len(self._open) :]
+            if places:
+                self._close(places[-1])
+        elif places:
+            at = places.pop()
+            self._open[at] = (None, *self._open[at][1:])
+            self._close(len(self._open))
 
     def _start(self, name: str, source: str) -> None:
         found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(source)} if source else {}
@@ -99,10 +115,10 @@ class Page:
             self.lang = found.get("lang") or self.lang
         if name not in INLINE:
             self._flush()
-            at = next(i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] not in INLINE)
+            at = self._open[-1][3]
             if self._open[at][0] == "p" or name in CLOSED_BY.get(self._open[at][0], ()):
-                del self._open[at:]
-        _, node, hidden = self._open[-1]
+                self._close(at)
+        _, node, hidden, block = self._open[-1]
         main = name in MAIN or "main" in found.get("role", "").split()
         if name in HIDDEN or "hidden" in found or name == "header" and not self.main[node]:
             hidden = SURE
@@ -114,7 +130,8 @@ class Page:
         if name not in INLINE and not hidden:
             label = re.sub("[0-9]+", "0", f"{name}.{found.get('class', '')}")
             node = self._node(node, label, self.main[node] or main)
-        self._open.append((name, node, hidden))
+        self._places.setdefault(name, []).append(len(self._open))
+        self._open.append((name, node, hidden, block if name in INLINE else len(self._open)))
 
     def _node(self, parent: int, label: str, main: bool) -> int:
         last = self._last.get(parent)
@@ -135,32 +152,54 @@ def children(parents: list[int]) -> list[list[int]]:
     return below
 
 
+def _shapes(labels: list[str], below: list[list[int]], known: dict[tuple, int]) -> tuple[list[int], list[int]]:
+    """A number for each subtree, equal for equal ones, and the subtrees' sizes."""
+    shapes, sizes = [0] * len(labels), [1] * len(labels)
+    for node in reversed(range(len(labels))):
+        shapes[node] = known.setdefault((labels[node], *[shapes[c] for c in below[node]]), len(known))
+        sizes[node] += sum(sizes[c] for c in below[node])
+    return shapes, sizes
+
+
 def align(parents: list[int], labels: list[str], to_parents: list[int], to_labels: list[str]) -> dict[int, int]:
-    """Simple tree matching: the largest mapping between two trees that keeps labels, parents and the order of siblings."""
-    below, to_below = children(parents), children(to_parents)
+    """Simple tree matching: the largest mapping between two trees that keeps labels, parents and the order of siblings.
 
-    def match(a: int, b: int) -> list[tuple[int, int]]:
+    Equal subtrees at either end of two rows of siblings always belong together, so only what lies between them is compared.
+    """
+    below, to_below, known = children(parents), children(to_parents), {}
+    (shapes, sizes), (to_shapes, _) = _shapes(labels, below, known), _shapes(to_labels, to_below, known)
+    pairs, parts = [(0, 0)], []
+    for a, b in pairs:  # grows as it goes
         one, other = below[a], to_below[b]
-        best: list[list[tuple[int, list]]] = [[(0, [])] * (len(other) + 1)]
+        first = next((i for i, (x, y) in enumerate(zip(one, other)) if shapes[x] != to_shapes[y]), min(len(one), len(other)))
+        one, other, sure = one[first:], other[first:], list(zip(one[:first], other[:first]))
+        last = next((i for i, (x, y) in enumerate(zip(reversed(one), reversed(other))) if shapes[x] != to_shapes[y]), min(len(one), len(other)))
+        one, other, sure = one[: len(one) - last], other[: len(other) - last], sure + list(zip(one[len(one) - last :], other[len(other) - last :]))
+        parts.append((one, other, sure))
+        pairs += [(x, y) for x in one for y in other if labels[x] == to_labels[y]]
+
+    weights: dict[tuple[int, int], int] = {}
+    chosen: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for pair, (one, other, sure) in zip(reversed(pairs), reversed(parts)):
+        best = [[0] * (len(other) + 1)]
         for x in one:
-            row, above = [(0, [])], best[-1]
+            row, above = [0], best[-1]
             for j, y in enumerate(other):
-                choice = max(above[j + 1], row[j], key=lambda c: c[0])
-                if labels[x] == to_labels[y]:
-                    pairs = match(x, y)
-                    if above[j][0] + len(pairs) > choice[0]:
-                        choice = (above[j][0] + len(pairs), [above[j][1], pairs])
-                row.append(choice)
-            best = [row]
-        return [(a, b), *_flat(best[-1][-1][1])]
-
-    return dict(match(0, 0))
-
-
-def _flat(chain: list) -> list[tuple[int, int]]:
-    """The pairs of a chain of ``[earlier chain, pairs]``."""
-    parts = []
-    while chain:
-        chain, pairs = chain
-        parts.append(pairs)
-    return [p for pairs in reversed(parts) for p in pairs]
+                row.append(max(above[j + 1], row[j], above[j] + weights.get((x, y), 0)))
+            best.append(row)
+        i, j, picked = len(one), len(other), sure
+        weights[pair] = 1 + best[i][j] + sum(sizes[x] for x, _ in sure)
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                picked.append((one[i], other[j]))
+        chosen[pair] = picked
+
+    found = [(0, 0)]
+    for a, b in found:  # pairs that weren't compared have equal subtrees
+        found += chosen[a, b] if (a, b) in chosen else zip(below[a], to_below[b])
+    return dict(found)
