@@ -26,6 +26,8 @@ from tokenizers import Tokenizer
 
 #: Words of at most this length are remembered within a task, and at most so many of them.
 REMEMBERED_CHARS, REMEMBERED_WORDS = 40, 300_000
+#: Tasks hand back the ids of so many texts at a time.
+RETURNED_TEXTS = 250
 #: A word's last symbol is this much above the same symbol elsewhere.
 WORD_END = 0x10000
 
@@ -233,7 +235,8 @@ def token_ids(text: Column | str, encoder: WordEncoder) -> Column:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+            for first in range(0, len(texts), RETURNED_TEXTS):  # the ids take more room than the texts
+                yield pd.Series([encoder.encode(t) for t in texts.iloc[first : first + RETURNED_TEXTS]], dtype=object)
         encoder.known_latin.clear()  # the worker may hold on to the encoder until its next task has loaded another
         encoder.known_symbols.clear()
 
