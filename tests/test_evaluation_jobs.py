@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 
 import numpy as np
@@ -108,3 +109,20 @@ def test_consensus_equals_plain_version(spark, small_dir, tmp_path):
     written = spark.read.parquet(str(tmp_path / "reliability")).collect()
     assert {r.labeller: (pytest.approx(r.says_one_if_one), pytest.approx(r.says_one_if_zero)) for r in written} == reliabilities
     assert consensus(labels.where("label > 7"), str(tmp_path / "none")).collect() == []
+
+
+def test_learning_curve_equals_a_fit_of_each_size(spark, small_dir):
+    ids = spark.read.parquet(f"{small_dir}/labeled_points.parquet").toPandas().drop_duplicates("point_id")
+    ids = ids[np.isfinite(ids.x1) & np.isfinite(ids.x2) & ids.label.abs().eq(1)]
+    want = defaultdict(list)
+    for run, (name, z, y, train) in runs_of(spark, small_dir).items():
+        own = ids[ids.run_id == run].point_id.to_numpy()
+        order = sorted(np.flatnonzero(train), key=lambda i: (hashlib.md5(f"42:{own[i]}".encode()).hexdigest(), own[i]))
+        size = 10
+        while size <= len(order) and not train.all():
+            first = order[:size]
+            w = np.linalg.pinv(z[first]) @ y[first]
+            want[name, size].append([np.mean(np.sign(z[rows] @ w) != y[rows]) for rows in (first, ~train)])
+            size *= 2
+    got = {(r.experiment, r.train_size): (r.n_runs, r.mean_train_error, r.mean_test_error) for r in jobs.learning_curve_report(spark, small_dir).collect()}
+    assert got == {k: pytest.approx((len(v), *np.mean(v, axis=0))) for k, v in want.items()}
