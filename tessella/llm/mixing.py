@@ -7,73 +7,13 @@ the ratio of its cell's weight to its tokens: a ratio of 1.3 gives one copy, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessella.llm.textscan import Block, Hasher, as_bytes, blocks
+from tessella.llm.topics import with_topics
 from tessella.operators.joins import join_bounded
 from tessella.session import checkpoint_root, fresh_folder
 
-BUCKETS = 1 << 12
-
-
-def _word_buckets(texts: list[bytes], hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
-    block = Block(texts)
-    starts, ends = block.words()
-    return (hasher.ranges(block.data, starts, ends, fold_case=True) >> np.uint64(52)).astype(np.int64), block.per_text(starts)
-
-
-class Topics:
-    """Word-bucket centroids from k-means on texts, each compared with the mean of its language."""
-
-    def __init__(self, centres: np.ndarray, means: dict) -> None:
-        self.centres, self.means = centres, means
-
-    @classmethod
-    def fit(cls, texts: Sequence[str | None], languages: Sequence[str | None], count: int, rounds: int = 15) -> Topics:
-        hasher, rows = Hasher(), np.zeros((len(texts), BUCKETS), np.float32)
-        for i, text in enumerate(as_bytes(texts)):
-            words, _ = _word_buckets([text], hasher)
-            rows[i] = np.bincount(words, minlength=BUCKETS) / max(1, len(words))
-        rarity = np.log((len(rows) + 1) / ((rows > 0).sum(axis=0) + 1)).astype(np.float32)
-        means = {None: rows.mean(axis=0) if len(rows) else np.zeros(BUCKETS)}
-        names = np.array([x if isinstance(x, str) else "" for x in languages], dtype=object)
-        for x in set(names) - {""}:
-            means[x] = rows[names == x].mean(axis=0)
-        for i, x in enumerate(names):
-            rows[i] = (rows[i] - means[x or None]) * rarity
-        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-        centres = np.zeros((count, BUCKETS), np.float32)
-        centres[: len(rows)] = rows[:count]
-        for _ in range(rounds):
-            nearest = (rows @ centres.T).argmax(axis=1)
-            for k in range(count):
-                if (nearest == k).any():
-                    total = rows[nearest == k].sum(axis=0)
-                    centres[k] = total / max(np.linalg.norm(total), 1e-9)
-        return cls((centres * rarity).T.astype(np.float64), {x: m @ (centres * rarity).T for x, m in means.items()})
-
-    def assign(self):
-        """A function for ``mapInPandas`` that gives each document its number of words and its topic."""
-
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            hasher = Hasher()
-            for batch in batches:
-                texts = as_bytes(batch["text"])
-                for part in blocks([len(t) for t in texts]):
-                    words, sizes = _word_buckets(texts[part], hasher)
-                    rows, ends = batch.iloc[part], np.cumsum(sizes)
-                    sums = np.concatenate((np.zeros((1, self.centres.shape[1])), np.cumsum(self.centres[words], axis=0)))
-                    means = np.array([self.means.get(x if isinstance(x, str) else None, self.means[None]) for x in rows["lang"]])
-                    score = (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)[:, None] - means
-                    yield rows.drop(columns="text").assign(tokens=sizes, topic=score.argmax(axis=1))
-
-        return run
-
 
 def tempered_shares(dimension: str, tokens: str = "tokens", power: float = 0.7) -> Column:
     """Target of a cell's value in one dimension: its tokens to a power below 1, which lifts rare values."""
@@ -101,22 +41,20 @@ def rake(cells: DataFrame, targets: dict[str, str], weight: str = "weight", tole
 
 def mix_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang",
-    topics: int = 8, training_docs: int = 1500, power: float = 0.7, budget: float = 0.5, seed: int = 0,
+    topics: int = 8, power: float = 0.7, budget: float = 0.5, seed: int = 0,
 ) -> DataFrame:
     """``[<id_col>, source, lang, topic, tokens, rate, copies]`` of the documents drawn.
 
     Each marginal's target is its token share to the ``power``, rescaled. ``budget`` is the size of the mix as a share of all
-    tokens. Topics are found on ``training_docs`` documents, chosen by hash, and given to all. Null sources and languages are values of their own. Documents
+    tokens. Topics are found on all documents. Null sources and languages are values of their own. Documents
     without words are never drawn. The draw depends on id and ``seed`` alone. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "mixing")
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(source_col).alias("source"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    chosen = rows.where("length(text) between 1 and 50000").select("doc").orderBy(F.xxhash64("doc"), "doc").limit(training_docs)
-    sample = join_bounded(rows, chosen.distinct(), ["doc"]).orderBy("doc").select("text", "lang").toPandas()
-    model = Topics.fit(sample["text"], sample["lang"], topics)
-    rows.mapInPandas(model.assign(), "doc long, source string, lang string, tokens long, topic int").withColumn("cell", F.to_json(F.struct("source", "lang", "topic"))).write.parquet(folder)
-    counted = spark.read.parquet(folder).where("tokens > 0")
+    placed = with_topics(rows, topics, f"{folder}/points")
+    placed.withColumn("cell", F.to_json(F.struct("source", "lang", "topic"))).write.parquet(f"{folder}/topics")
+    counted = spark.read.parquet(f"{folder}/topics").where("tokens > 0")
 
     dimensions = ("source", "lang", "topic")
     cells = counted.groupBy("cell", *dimensions).agg(F.sum("tokens").alias("tokens"))
