@@ -68,14 +68,14 @@ def word_statistics(docs: DataFrame) -> tuple[dict[str | None, np.ndarray], np.n
 
 def _place(means: dict[str | None, np.ndarray], rarity: np.ndarray):
     """Number of words and direction of every document; ``point`` is null if it has no words or equals its language's mean."""
-    axes = np.random.default_rng(0).choice([-1.0, 1.0], (BUCKETS, AXES)) * rarity[:, None]
+    axes = (np.random.default_rng(0).choice([-1.0, 1.0], (BUCKETS, AXES)) * rarity[:, None]).astype(np.float32)
     middles = {name: mean @ axes for name, mean in means.items()}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, sizes, owners, buckets, shares in _shares(batches):
             places, some = np.zeros((len(rows), AXES)), np.flatnonzero(sizes)
             if len(some):
-                places[some] = np.add.reduceat(axes[buckets] * shares[:, None], np.searchsorted(owners, some), axis=0)
+                places[some] = np.add.reduceat(axes[buckets] * shares.astype(np.float32)[:, None], np.searchsorted(owners, some), axis=0)
                 places[some] -= [middles[x if isinstance(x, str) else None] for x in rows["lang"].iloc[some]]
             length = np.linalg.norm(places, axis=1)
             units = (places / np.maximum(length, 1e-9)[:, None]).astype(np.float32)
