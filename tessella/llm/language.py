@@ -30,16 +30,12 @@ def triple_counts(text: str) -> np.ndarray:
     return np.bincount(triples >> np.uint32(19), minlength=BUCKETS)
 
 
-def _read(languages: Sequence[str]):
-    """Declared language (null if none of ``languages``) and visible text."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pages = [Page(h or "") for h in batch["html"]]
-            declared = [re.split("[-_]", (p.lang or "").strip())[0] for p in pages]
-            yield batch.drop(columns="html").assign(declared=[d if d in languages else None for d in declared], text=[" ".join(t for _, t in p.blocks) for p in pages])
-
-    return run
+def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Declared language (null if it isn't a code of two or three letters) and visible text."""
+    for batch in batches:
+        pages = [Page(h or "") for h in batch["html"]]
+        declared = [re.split("[-_]", (p.lang or "").strip().lower())[0] for p in pages]
+        yield batch.drop(columns="html").assign(declared=[d if re.fullmatch("[a-z]{2,3}", d) else None for d in declared], text=[" ".join(t for _, t in p.blocks) for p in pages])
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,12 +74,13 @@ def _posterior(languages: Sequence[str], prior: str | None, declared_right: floa
 
 
 def identify_languages(
-    pages: DataFrame, languages: Sequence[str] = ("de", "en", "es", "fr"), declared_right: float = 0.9, smoothing: float = 10.0, most_triples: int = 100
+    pages: DataFrame, languages: Sequence[str] | None = None, least_pages: int = 3, declared_right: float = 0.9, smoothing: float = 10.0, most_triples: int = 100
 ) -> DataFrame:
     """``[page_id, url, declared, language, probability]`` for every row of ``[page_id, url, html]``.
 
-    A page without text is judged by the other evidence. Pages without an address share one
-    host. Ties go to the language that comes last in the alphabet. If no page declares a language, the text says nothing. Repeated rows are repeated; an
+    The languages to choose from are those that ``least_pages`` pages or more declare, unless ``languages`` names them; if there are
+    none, all pages are ``und`` (undetermined). A page without text is judged by the other evidence. A page itself doesn't count towards the prior that its host gives it. Pages without an address share one
+    host. Ties go to the language that comes last in the alphabet. Repeated rows are repeated; an
     empty table gives an empty result.
     """
     spark = pages.sparkSession
@@ -91,8 +88,12 @@ def identify_languages(
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1))
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"), "html")
     known = "page_id long, url string, host string, suffix string, declared string"
-    rows.mapInPandas(_read(tuple(languages)), f"{known}, text string").write.parquet(f"{folder}/texts")
+    rows.mapInPandas(_read, f"{known}, text string").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
+    if languages is None:
+        often = texts.where("declared is not null").groupBy("declared").count().where(F.col("count") >= least_pages)
+        languages = sorted(r.declared for r in often.collect()) or ["und"]
+    texts = texts.withColumn("declared", F.when(F.col("declared").isin(*languages), F.col("declared")))
 
     # The model has a row for each language and bucket, whatever the number of pages.
     counts = texts.where("declared is not null").select("declared", "text").mapInPandas(_count, "declared string, bucket int, n long").groupBy("declared", "bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -107,14 +108,16 @@ def identify_languages(
     tally = [F.count_if(F.col("guess") == x).alias(f"n{i}") for i, x in enumerate(languages)]
     sums = [F.sum(f"n{i}").alias(f"n{i}") for i in range(len(languages))]
 
-    def smoothed(above: str | None) -> Column:
-        total = sum((F.col(f"n{i}") for i in range(len(languages))), F.lit(0))
-        return F.array(*((F.col(f"n{i}") + smoothing * (F.col(above)[i] if above else F.lit(1 / len(languages)))) / (total + smoothing) for i in range(len(languages))))
+    def smoothed(above: str | None, but: str | None = None) -> Column:
+        """Shares of the languages, drawn towards those ``above``; a page that is guessed to be ``but`` isn't counted."""
+        counts = [F.col(f"n{i}") - ((F.col(but) == x).cast("int") if but else 0) for i, x in enumerate(languages)]
+        total = F.aggregate(F.array(*counts), F.lit(0).cast("long"), lambda a, b: a + b)
+        return F.array(*((n + smoothing * (F.col(above)[i] if above else F.lit(1 / len(languages)))) / (total + smoothing) for i, n in enumerate(counts)))
 
     hosts = first.groupBy("suffix", "host").agg(*tally)
     whole = hosts.agg(*(F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"n{i}") for i in range(len(languages)))).select(smoothed(None).alias("all_pages"))
     suffixes = attach_global(hosts.groupBy("suffix").agg(*sums), whole).select("suffix", smoothed("all_pages").alias("of_suffix"))
-    priors = hosts.join(suffixes, "suffix").select("host", smoothed("of_suffix").alias("prior"))
-    judged = join_bounded(first, priors, ["host"]).withColumn("scores", _posterior(languages, "prior", declared_right)).withColumn("best", F.array_max("scores"))
+    priors = hosts.join(suffixes, "suffix").drop("suffix")
+    judged = join_bounded(first, priors, ["host"]).withColumn("prior", smoothed("of_suffix", but="guess")).withColumn("scores", _posterior(languages, "prior", declared_right)).withColumn("best", F.array_max("scores"))
     weight = F.aggregate("scores", F.lit(0.0), lambda total, x: total + F.exp(x["score"] - F.col("best.score")))
     return judged.select("page_id", "url", "declared", F.col("best.language").alias("language"), (1 / weight).alias("probability"))
