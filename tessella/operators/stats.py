@@ -11,6 +11,8 @@ Scale notes
   ``(coin_id, toss_no)``, the per-coin aggregate and the per-coin window of the
   validation all reuse that partitioning, so the raw rows cross the network once.
   The experiment holding a tenth of all tosses is spread over its many coins.
+  The number of partitions follows the number of rows, so a task's memory doesn't
+  grow with the table.
 * Per-experiment figures are partial + final aggregates over coin rates.
 * Histograms join each value to its group's range; the range table is one row
   per group and is broadcast only after its size is checked.
@@ -28,6 +30,9 @@ from tessella.functions.keys import order_key
 from tessella.operators.joins import join_bounded
 from tessella.session import checkpoint_root
 
+#: Tosses that one task de-duplicates; its hash tables take some 450 bytes a toss.
+TOSSES_PER_TASK = 250_000
+
 
 def success_rates(df: DataFrame, success: str, by: Sequence[str]) -> DataFrame:
     """Share of true ``success`` values per group over observed (non-null) outcomes: ``[*by, n_trials, n_successes, rate]``."""
@@ -60,10 +65,13 @@ def sample_per_group(df: DataFrame, value: str, id_col: str, by: Sequence[str],
 
 
 def distinct_tosses(tosses: DataFrame) -> DataFrame:
-    """One row per ``(coin_id, toss_no)`` with ``n_rows`` (copies included), partitioned by ``coin_id``."""
+    """One row per ``(coin_id, toss_no)`` with ``n_rows`` (copies included), partitioned by ``coin_id``.
+
+    The rows of ``tosses`` are counted first, to choose the number of partitions.
+    """
     return (
         tosses.select("experiment_id", "coin_id", "toss_no", "heads", "tossed_at")
-        .repartition("coin_id")
+        .repartition(1 + tosses.count() // TOSSES_PER_TASK, "coin_id")
         .groupBy("coin_id", "toss_no")
         .agg(
             F.any_value("experiment_id").alias("experiment_id"),

@@ -126,3 +126,21 @@ def test_expected_min_rate_matches_direct_sum(spark, mid_dir):
     assert abs(got[0] - 0.5) < 1e-12 and abs(got[2] - 0.0376) < 5e-4
     rows = jobs.coin_min_rate_expectation(spark, mid_dir).collect()
     assert rows and all(0 <= r.expected_min_rate <= 0.5 and r.min_rate <= 1 for r in rows)
+
+
+BOUNDED_JOBS = [
+    "coin_toss_validation",
+]
+
+
+@pytest.mark.parametrize("job", BOUNDED_JOBS)
+def test_a_larger_toss_table_gets_more_tasks(spark, tmp_path, monkeypatch, job):
+    # Tosses made up for the test: 500 coins in 5 experiments.
+    tosses = spark.range(5000).selectExpr("id % 5 as experiment_id", "id % 500 as coin_id", "cast(id div 500 + 1 as int) as toss_no", "id % 3 = 0 as heads", "timestamp_seconds(id) as tossed_at")
+    tosses.write.parquet(str(tmp_path / "coin_tosses.parquet"))
+    monkeypatch.setattr(ops, "TOSSES_PER_TASK", 200)
+    seen, distinct_tosses = [], ops.distinct_tosses
+    monkeypatch.setattr(ops, "distinct_tosses", lambda rows: seen.append(distinct_tosses(rows)) or seen[-1])
+    getattr(jobs, job)(spark, str(tmp_path))
+    sizes = [r["count"] for r in seen[0].groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 600
