@@ -131,6 +131,7 @@ def test_expected_min_rate_matches_direct_sum(spark, mid_dir):
 BOUNDED_JOBS = [
     "coin_toss_validation",
     "approx_rate_quantiles",
+    "coin_heads_rates",
 ]
 
 
