@@ -134,6 +134,7 @@ BOUNDED_JOBS = [
     "coin_heads_rates",
     "experiment_rate_histograms",
     "experiment_rate_moments",
+    "first_coin_rate",
 ]
 
 
