@@ -135,6 +135,7 @@ BOUNDED_JOBS = [
     "experiment_rate_histograms",
     "experiment_rate_moments",
     "first_coin_rate",
+    "toss_drift_report",
 ]
 
 

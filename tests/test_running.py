@@ -9,6 +9,7 @@ from hashlib import md5
 import pytest
 from conftest import assert_same, duck
 
+from tessella.operators import running
 from tessella.operators.running import exact_quantiles, running_totals, strongest_change
 from tessella.operators.stats import bootstrap_means
 from tessella.plans import coin_jobs, text_jobs
@@ -68,3 +69,12 @@ def test_interval_of_one_unit(spark):
     one = spark.createDataFrame([("a", 3, 0.5)], "s string, u long, v double")
     assert [tuple(r) for r in bootstrap_means(one, "u", "s", "v").collect()] == [("a", 1, 0.5, 0.5, 0.5)]
     assert bootstrap_means(one.limit(0), "u", "s", "v").collect() == []
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(running, "fresh_folder", lambda spark, purpose: str(tmp_path / purpose))
+    totals = running_totals(spark.range(4000).selectExpr("1 as g", "id as i", "id % 3 as v"), ["g"], ["i"], ["v"])
+    assert totals.where("running_v != i div 3 * 3 + if(i % 3 = 1, 1, if(i % 3 = 2, 3, 0))").isEmpty() and totals.count() == 4000
+    parts = spark.read.parquet(str(tmp_path / "sorted")).groupBy("__part").count()
+    assert parts.count() > 10 and parts.where("count > 600").isEmpty()
