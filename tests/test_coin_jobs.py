@@ -137,6 +137,7 @@ BOUNDED_JOBS = [
     "first_coin_rate",
     "toss_drift_report",
     "coin_flip_experiment",
+    "coin_rate_intervals",
 ]
 
 
