@@ -141,6 +141,7 @@ BOUNDED_JOBS = [
     "coin_rate_series_per_experiment",
     "hoeffding_bound_report",
     "random_coin_rate",
+    "rate_histograms",
 ]
 
 
