@@ -144,6 +144,7 @@ BOUNDED_JOBS = [
     "rate_histograms",
     "rate_normal_curves",
     "coin_min_rate_expectation",
+    "min_coin_rate",
 ]
 
 
