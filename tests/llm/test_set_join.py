@@ -10,7 +10,7 @@ import pytest
 from corpus import DOCS, documents, odd_texts, read
 
 from tessella.llm.components import connected_components
-from tessella.llm.set_join import link_components, signatures
+from tessella.llm.set_join import link_components, rarest, signatures
 
 
 def groups_by_all_pairs(texts: dict, words: int = 4, percent: int = 85) -> dict:
@@ -79,6 +79,26 @@ def test_similar_sets_share_a_signature(size):
         assert set(keys[sets == 0]) & set(keys[sets == 1])
 
 
+def test_rarest_elements_tell_a_shared_passage_from_a_similar_set():
+    rng = np.random.default_rng(3)
+    passage = np.sort(rng.integers(0, 2**64, 57, dtype=np.uint64))
+
+    def rare(sets, frequent):
+        sizes = np.array([len(s) for s in sets])
+        owners, elements = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+        kept = rarest(owners, elements, sizes, 85, frequent, np.full(len(frequent), 9))
+        return [set(elements[kept[owners[kept] == i]]) for i in range(len(sets))]
+
+    apart = rare([np.concatenate((passage, rng.integers(0, 2**64, 12, dtype=np.uint64))) for _ in range(40)], passage)
+    assert len(set.union(*apart)) == sum(map(len, apart)) == 40 * 11
+    for _ in range(200):
+        base = rng.integers(0, 2**64, int(rng.integers(6, 90)), dtype=np.uint64)
+        part = rng.permutation(base)[: -(-85 * len(base) // 100)]
+        for frequent in (passage[:0], np.sort(base[::2]), np.sort(part)):
+            one, other = rare([base, part], frequent)
+            assert one & other
+
+
 def test_empty_table_and_components(spark):
     assert link_components(spark.createDataFrame([], DOCS)).collect() == []
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (60, 50), (70, 70)], "a long, b long")
