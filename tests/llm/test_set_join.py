@@ -8,7 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from corpus import DOCS, documents, odd_texts, read
+from pyspark.sql import functions as F
 
+from tessella.llm import set_join
 from tessella.llm.components import connected_components
 from tessella.llm.set_join import link_components, rarest, signatures
 
@@ -99,6 +101,24 @@ def test_rarest_elements_tell_a_shared_passage_from_a_similar_set():
             assert one & other
 
 
+def test_documents_compared_with_all_of_their_groups_are_not_read_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(set_join, "fresh_folder", lambda _, purpose: f"{tmp_path}/{purpose}")
+    passage = " ".join(f"p{i}" for i in range(100))
+    texts = {k: f"{passage} " + " ".join(f"w{k}x{i}" for i in range(12)) for k in range(2)}
+    assert found(link_components(documents(spark, texts))) == groups_by_all_pairs(texts) == {0: (109, 0), 1: (109, 1)}
+    stored = {name: spark.read.parquet(f"{tmp_path}/set-join/{name}").count() for name in ("members", "open")}
+    assert stored["members"] > 0 and stored["open"] == 0
+
+
+def test_folded_bits_never_differ_more_than_all_bits(spark):
+    rng = np.random.default_rng(1)
+    rows = [([int(x) for x in rng.integers(-(2**62), 2**62, n)], [int(x) for x in rng.integers(-(2**62), 2**62, m)]) for n, m in ((2, 2), (2, 4), (4, 8), (8, 8), (16, 32))]
+    a, b = F.col("a"), F.col("b")
+    sides = spark.createDataFrame(rows, "a array<long>, b array<long>")
+    bits = sides.select(set_join._differing_bits(set_join._folded(a), set_join._folded(b)).alias("few"), set_join._differing_bits(a, b).alias("all"), F.size(set_join._folded(b)).alias("n"))
+    assert all(0 < r.few <= r["all"] and r.n <= 4 for r in bits.collect())
+
+
 def test_empty_table_and_components(spark):
     assert link_components(spark.createDataFrame([], DOCS)).collect() == []
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (60, 50), (70, 70)], "a long, b long")
