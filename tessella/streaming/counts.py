@@ -10,6 +10,8 @@ delivery, picked up in arrival order). Each job:
 * upserts the totals that changed in each micro-batch into an ``UpsertLog``
   result table (``update`` output mode + ``foreachBatch``).
 
+Tosses are more numerous than coins, so the tosses seen are kept as one bit each, by coin.
+
 The checkpoint folder records offsets and state, so a stopped job resumes where
 it left off without double counting or losing input.
 """
@@ -88,12 +90,17 @@ def rejected_line_stream(lines: DataFrame) -> DataFrame:
 
 
 def coin_rate_stream(tosses: DataFrame) -> DataFrame:
-    """Running per-coin ``[experiment_id, coin_id, n_tosses, n_heads]`` over first arrivals of each toss."""
-    first = tosses.select("experiment_id", "coin_id", "toss_no", "heads").dropDuplicates(["coin_id", "toss_no"])
-    return first.where(F.col("heads").isNotNull()).groupBy("coin_id").agg(
-        F.max("experiment_id").alias("experiment_id"),
-        F.count(F.lit(1)).alias("n_tosses"),
-        F.count_if("heads").alias("n_heads"),
+    """Running ``[coin_id, block, experiment_id, seen, heads]``: the tosses of a coin with a known outcome, 64 to a block.
+
+    Each toss has its own bit in ``seen`` and ``heads``, so a copy of it changes nothing.
+    """
+    number = F.col("toss_no").cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))
+    known = tosses.where(F.col("heads").isNotNull()).select(
+        "coin_id", F.floor(number / 64).alias("block"), "experiment_id", bit.alias("bit"), F.when(F.col("heads"), bit).otherwise(F.lit(0)).alias("head")
+    )
+    return known.groupBy("coin_id", "block").agg(
+        F.max("experiment_id").alias("experiment_id"), F.bit_or("bit").alias("seen"), F.bit_or("head").alias("heads")
     )
 
 
@@ -149,7 +156,7 @@ def start_coin_rates(
     spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     counts = coin_rate_stream(read_landing(spark, "coin_tosses", landing, files_per_batch))
-    return _start(counts, UpsertLog(result, ["coin_id"]), checkpoint, available_now)
+    return _start(counts, UpsertLog(result, ["coin_id", "block"]), checkpoint, available_now)
 
 
 def read_letter_counts(spark: SparkSession, result: str) -> DataFrame:
@@ -165,7 +172,12 @@ def read_pair_counts(spark: SparkSession, result: str) -> DataFrame:
 
 
 def read_coin_rates(spark: SparkSession, result: str) -> DataFrame:
-    table = UpsertLog(result, ["coin_id"]).read(spark)
+    blocks = UpsertLog(result, ["coin_id", "block"]).read(spark)
+    table = blocks.groupBy("coin_id").agg(
+        F.max("experiment_id").alias("experiment_id"),
+        F.sum(F.bit_count("seen")).alias("n_tosses"),
+        F.sum(F.bit_count("heads")).alias("n_heads"),
+    )
     return table.select("experiment_id", "coin_id", "n_tosses", "n_heads", (F.col("n_heads") / F.col("n_tosses")).alias("rate"))
 
 

@@ -94,3 +94,21 @@ def test_upsert_log_compaction_keeps_the_table(spark, tmp_path):
     assert log.compact(spark) == 1
     log.write_batch(spark.createDataFrame([("c", 5), ("b", 3)], "k string, n long"), 2)
     assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 2), ("b", 3), ("c", 5)]
+
+
+def _state_rows(query):
+    return sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"])
+
+
+def test_coin_state_grows_with_coins_not_tosses(spark, tmp_path):
+    landing, ckpt, out = (str(tmp_path / x) for x in ("in", "ckpt", "out"))
+    ts = datetime.datetime(2026, 3, 2, 12, 0, 0)
+    # Made-up tosses of one coin, numbered over the edge of a block and below zero; the second delivery repeats some.
+    for k, numbers in enumerate((range(-2, 60), range(50, 130))):
+        rows = [(1, 7, t, t % 3 == 0, ts) for t in numbers]
+        spark.createDataFrame(rows, SCHEMAS["coin_tosses"]).write.parquet(f"{landing}/b{k}")
+        query = counts.start_coin_rates(spark, landing, ckpt, out)
+        query.awaitTermination()
+    assert _state_rows(query) == 4
+    got = [(r.coin_id, r.n_tosses, r.n_heads) for r in counts.read_coin_rates(spark, out).collect()]
+    assert got == [(7, 132, 44)]
