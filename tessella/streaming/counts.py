@@ -10,7 +10,9 @@ delivery, picked up in arrival order). Each job:
 * upserts the totals that changed in each micro-batch into an ``UpsertLog``
   result table (``update`` output mode + ``foreachBatch``).
 
-Tosses are more numerous than coins, so the tosses seen are kept as one bit each, by coin.
+Item pairs are far more numerous than lines, so their totals aren't kept in state: each
+micro-batch upserts its own counts, which the result table adds up. Tosses
+are more numerous than coins, so the tosses seen are kept as one bit each, by coin.
 
 The checkpoint folder records offsets and state, so a stopped job resumes where
 it left off without double counting or losing input.
@@ -41,6 +43,14 @@ def read_landing(spark: SparkSession, table: str, landing: str, files_per_batch:
     return reader.parquet(landing)
 
 
+def _pair_table(result: str) -> UpsertLog:
+    return UpsertLog(result, ["item_a", "item_b"], sums=["pair_count"])
+
+
+def _daily_pair_table(result: str) -> UpsertLog:
+    return UpsertLog(result, ["day", "item_a", "item_b"], sums=["pair_count"])
+
+
 def _start(counts: DataFrame, table: UpsertLog, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.foreach_batch())
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -62,11 +72,17 @@ def daily_letter_count_stream(lines: DataFrame) -> DataFrame:
     return letters.groupBy("day", "letter").agg(F.count(F.lit(1)).alias("word_count"))
 
 
-def daily_pair_count_stream(lines: DataFrame) -> DataFrame:
-    """Running ``[day, item_a, item_b, pair_count]`` by the UTC day each line was written."""
-    first = lines.select("line_id", "value", "written_at").dropDuplicates(["line_id"])
-    baskets = bsk.parse_transactions(first.withColumn("day", utc_day("written_at")), keep=("line_id", "day"))
-    return bsk.pair_counts(baskets, by=["day"])
+def _start_pair_counts(lines: DataFrame, table: UpsertLog, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Upsert the pair counts of each micro-batch's first arrivals of a ``line_id``, by the table's keys other than the items."""
+    by = [k for k in table.keys if k not in ("item_a", "item_b")]
+    first = lines.select("line_id", "value", *by).dropDuplicates(["line_id"])
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        table.write_batch(bsk.pair_counts(bsk.parse_transactions(new, keep=("line_id", *by)), by=by), batch_id)
+
+    writer = first.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def word_count_stream(lines: DataFrame) -> DataFrame:
@@ -76,13 +92,6 @@ def word_count_stream(lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
-def pair_count_stream(lines: DataFrame) -> DataFrame:
-    """Running ``[item_a, item_b, pair_count]`` over first arrivals of each ``line_id``."""
-    first = lines.select("line_id", "value").dropDuplicates(["line_id"])
-    baskets = bsk.parse_transactions(first, keep=("line_id",))
-    return bsk.pair_counts(baskets)
-
-
 def rejected_line_stream(lines: DataFrame) -> DataFrame:
     """First arrivals of rejected transaction lines, for an append-only quarantine."""
     first = lines.select("line_id", "file_name", "line_no", "value").dropDuplicates(["line_id"])
@@ -121,8 +130,8 @@ def start_daily_letter_counts(
 def start_daily_pair_counts(
     spark: SparkSession, landing: str, checkpoint: str, result: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    counts = daily_pair_count_stream(read_landing(spark, "basket_lines", landing, files_per_batch))
-    return _start(counts, UpsertLog(result, ["day", "item_a", "item_b"]), checkpoint, available_now)
+    lines = read_landing(spark, "basket_lines", landing, files_per_batch).withColumn("day", utc_day("written_at"))
+    return _start_pair_counts(lines, _daily_pair_table(result), checkpoint, available_now)
 
 
 def start_word_counts(
@@ -143,7 +152,7 @@ def start_pair_counts(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the pair-count query and the quarantine query (rejected lines, append-only file sink)."""
     source = read_landing(spark, "basket_lines", landing, files_per_batch)
-    counts = _start(pair_count_stream(source), UpsertLog(result, ["item_a", "item_b"]), f"{checkpoint}/pairs", available_now)
+    counts = _start_pair_counts(source, _pair_table(result), f"{checkpoint}/pairs", available_now)
     writer = (
         rejected_line_stream(source).writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{checkpoint}/rejects").option("path", quarantine)
@@ -168,7 +177,7 @@ def read_word_counts(spark: SparkSession, result: str) -> DataFrame:
 
 
 def read_pair_counts(spark: SparkSession, result: str) -> DataFrame:
-    return UpsertLog(result, ["item_a", "item_b"]).read(spark).select("item_a", "item_b", "pair_count")
+    return _pair_table(result).read(spark).select("item_a", "item_b", "pair_count")
 
 
 def read_coin_rates(spark: SparkSession, result: str) -> DataFrame:
@@ -187,7 +196,7 @@ def read_daily_letter_counts(spark: SparkSession, result: str) -> DataFrame:
 
 def read_daily_top_pair(spark: SparkSession, result: str) -> DataFrame:
     """The most frequent pair of each day from the streamed daily pair counts (ties to the greatest pair)."""
-    counts = UpsertLog(result, ["day", "item_a", "item_b"]).read(spark)
+    counts = _daily_pair_table(result).read(spark)
     return bsk.top_pair_per_group(counts, ["day"]).select("day", "item_a", "item_b", "pair_count")
 
 

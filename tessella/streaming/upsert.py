@@ -6,6 +6,10 @@ streaming state holds the running totals), so a batch replayed after a failure
 writes the same rows again under a new attempt; readers take, for each key, a
 row of the highest batch id, so a replay never adds twice and nothing is deleted.
 
+A table with ``sums`` needs no running totals in the stream's state: each batch writes only what it adds to these
+columns, and readers add the batches up. A record in ``<path>.written`` follows each attempt; of a batch's attempts one
+that has such a record counts.
+
 ``compact`` writes the current table as a snapshot ``<path>.snapshots/through=<n>``;
 readers then take the newest snapshot plus the batches after it, so reads stay
 fast on a long-running stream (older batch folders can be removed by their owner).
@@ -22,12 +26,16 @@ from pyspark.sql import functions as F
 
 
 class UpsertLog:
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], sums: Sequence[str] = ()):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.sums = list(sums)
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        attempt = f"batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
+        changed.write.parquet(f"{self.path}/{attempt}")
+        if self.sums:
+            changed.sparkSession.range(1).write.parquet(f"{self.path}.written/{attempt}")
 
     def _snapshots(self) -> str:
         return f"{self.path}.snapshots"
@@ -42,21 +50,35 @@ class UpsertLog:
             raise
         return None if row is None else row["n"]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: the latest written row per key."""
-        log = spark.read.parquet(self.path).drop("attempt")
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        """The newest snapshot and the rows of the batches after it, with ``batch_id``."""
+        log = spark.read.parquet(self.path)
+        if self.sums:
+            written = spark.read.parquet(f"{self.path}.written").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+            log = log.join(F.broadcast(written), ["batch_id", "attempt"], "left_semi")
+        log = log.drop("attempt")
         through = self._newest_snapshot(spark)
         if through is not None:
             snapshot = spark.read.parquet(self._snapshots()).where(F.col("through") == through)
             base = snapshot.drop("attempt", "through").withColumn("batch_id", F.lit(through).cast(log.schema["batch_id"].dataType))
             log = base.unionByName(log.where(F.col("batch_id") > through))
+        return log
+
+    def _table(self, rows: DataFrame) -> DataFrame:
+        if self.sums:
+            return rows.groupBy(*self.keys).agg(*(F.sum(c).alias(c) for c in self.sums))
         latest = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
-        return log.withColumn("__rank", F.row_number().over(latest)).where("__rank = 1").drop("__rank", "batch_id")
+        return rows.withColumn("__rank", F.row_number().over(latest)).where("__rank = 1").drop("__rank", "batch_id")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table: per key the latest written row, or the sums over all batches."""
+        return self._table(self._rows(spark))
 
     def compact(self, spark: SparkSession) -> int:
         """Write the current table as a snapshot through the newest batch; returns that batch id."""
-        through = spark.read.parquet(self.path).agg(F.max("batch_id")).first()[0]
-        self.read(spark).write.parquet(f"{self._snapshots()}/through={through}/attempt={uuid.uuid4().hex}")
+        rows = self._rows(spark)
+        through = rows.agg(F.max("batch_id")).first()[0]
+        self._table(rows).write.parquet(f"{self._snapshots()}/through={through}/attempt={uuid.uuid4().hex}")
         return through
 
     def foreach_batch(self):

@@ -96,10 +96,37 @@ def test_upsert_log_compaction_keeps_the_table(spark, tmp_path):
     assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 2), ("b", 3), ("c", 5)]
 
 
+def test_upsert_log_adds_up_batches_once(spark, tmp_path):
+    from tessella.streaming.upsert import UpsertLog
+
+    log = UpsertLog(str(tmp_path / "t"), ["k"], sums=["n"])
+    # Made-up additions; batch 1 is replayed, and one attempt at batch 2 stopped before its record was written.
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    for _ in range(2):
+        log.write_batch(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    spark.createDataFrame([("b", 7)], "k string, n long").write.parquet(f"{log.path}/batch_id=2/attempt=a0")
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 3), ("b", 1)]
+    assert log.compact(spark) == 1
+    log.write_batch(spark.createDataFrame([("b", 7), ("c", 5)], "k string, n long"), 2)
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 3), ("b", 8), ("c", 5)]
+
+
 def _state_rows(query):
     return sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"])
 
 
+def test_pair_totals_stay_out_of_the_state(spark, tmp_path):
+    ts = datetime.datetime(2026, 3, 2, 12, 0, 0)
+    # Two made-up lines with 190 pairs.
+    rows = [(i, "f", i, "t\t" + " ".join(f"i{j}" for j in range(20)), ts, ts) for i in (1, 2)]
+    spark.createDataFrame(rows, SCHEMAS["basket_lines"]).write.parquet(str(tmp_path / "in"))
+    pairs, rejects = counts.start_pair_counts(spark, *(str(tmp_path / x) for x in ("in", "ckpt", "out", "rej")))
+    pairs.awaitTermination()
+    rejects.awaitTermination()
+    assert _state_rows(pairs) == 2
+    assert {r.pair_count for r in counts.read_pair_counts(spark, str(tmp_path / "out")).collect()} == {2}
+
+
 def test_coin_state_grows_with_coins_not_tosses(spark, tmp_path):
     landing, ckpt, out = (str(tmp_path / x) for x in ("in", "ckpt", "out"))
     ts = datetime.datetime(2026, 3, 2, 12, 0, 0)
